@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from signalbox.inputs import RailInputs
 from signalbox.plans import activations as act
-from signalbox.plans import audits, describers, lookups, reports
+from signalbox.plans import audits, describers, events, lookups, reports
 from signalbox.plans.events import attach_activation
 from signalbox.schemas import ACTIVATION_COLUMNS
 from signalbox.session import new_run_dir
-from signalbox.sinks.tables import write_table
+from signalbox.sinks.tables import write_append, write_bucketed, write_table
+from signalbox.streaming.publish import create_database
 from signalbox.sources import files, logs
 
 UTC = timezone.utc
@@ -261,3 +262,131 @@ def berth_steps_per_area_hour(spark: SparkSession, base: str) -> DataFrame:
 
 def berth_occupancy(spark: SparkSession, base: str) -> DataFrame:
     return describers.berth_occupancy(RailInputs(spark, base).describer_messages)
+
+
+# --- table loads -------------------------------------------------------------------
+
+def _counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+    """One row per written table: its name and the rows it now holds."""
+    parts = [spark.read.parquet(path).select(F.lit(name).alias("table_name"), F.lit(1).alias("_one"))
+             for name, path in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    counted = out.groupBy("table_name").agg(F.count("_one").alias("row_count"))
+    names = spark.createDataFrame([(n,) for n in tables], "table_name string")
+    return names.join(counted, "table_name", "left").select(
+        "table_name", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"))
+
+
+def load_reference_data(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
+    """Bounded load of the three reference files into the four lookup tables.
+
+    Each upload's end is recorded first (greatest line plus one) and the load
+    reads only up to it, so rows appended while it runs are left for the next
+    load. Writes replace the tables, so a rerun over the same inputs leaves
+    them unchanged.
+    """
+    inputs = RailInputs(spark, base)
+
+    def bounded(rows: DataFrame) -> DataFrame:
+        as_log = rows.withColumn("partition", F.lit(0)).withColumn("offset", F.col("line_no"))
+        return logs.scan_to_offsets(as_log, logs.end_offsets(as_log)).drop("partition", "offset")
+
+    location_rows = bounded(inputs.location_rows)
+    located = lookups.locations_with_order(location_rows)
+    write_table(located, f"{out_dir}/_locations_with_order")
+    located = spark.read.parquet(f"{out_dir}/_locations_with_order")
+    tables = {
+        "locations": (located.select(*lookups.LOCATIONS_COLUMNS), f"{out_dir}/locations"),
+        "locations_by_stanox": (lookups.locations_by_stanox(located), f"{out_dir}/locations_by_stanox"),
+        "cancellation_reason": (lookups.cancellation_reason(bounded(inputs.reason_rows)),
+                                f"{out_dir}/cancellation_reason"),
+        "toc_codes": (lookups.toc_codes(bounded(inputs.operator_rows)), f"{out_dir}/toc_codes"),
+    }
+    for df, path in tables.values():
+        write_table(df, path)
+    return _counts(spark, {name: path for name, (_, path) in tables.items()})
+
+
+def reference_data_load(spark: SparkSession, base: str) -> DataFrame:
+    return load_reference_data(spark, base, new_run_dir(spark, "reference-data"))
+
+
+def backfill(spark: SparkSession, base: str, out_dir: str, schedule_buckets: int = 6) -> DataFrame:
+    """Rebuild every lookup and event table from the whole inputs in one batch run.
+
+    Lookups are written first and read back, then the activation history,
+    which the three event tables read back in turn: each later step scans a
+    finished table instead of recomputing its lineage. The feed is parsed
+    once and kept for the activation and event steps. Every write replaces
+    its table, so a rerun leaves the same rows.
+    """
+    inputs = RailInputs(spark, base)
+    paths = {name: f"{out_dir}/{name}" for name in (
+        "locations", "locations_by_stanox", "cancellation_reason", "toc_codes", "tiploc", "schedule",
+        "train_activations", "train_movements", "train_cancellations", "train_reinstatements",
+        "train_describers")}
+    write_table(inputs.located, f"{out_dir}/_locations_with_order")
+    located = spark.read.parquet(f"{out_dir}/_locations_with_order")
+    write_table(located.select(*lookups.LOCATIONS_COLUMNS), paths["locations"])
+    write_table(lookups.locations_by_stanox(located), paths["locations_by_stanox"])
+    write_table(inputs.reasons, paths["cancellation_reason"])
+    write_table(inputs.toc_codes, paths["toc_codes"])
+    write_table(lookups.tiploc(inputs.timetable_lines), paths["tiploc"])
+    write_table(inputs.schedule_versions, f"{out_dir}/_schedule_versions")
+    versions = spark.read.parquet(f"{out_dir}/_schedule_versions")
+    database = "signalbox_" + out_dir.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
+    create_database(spark, database, f"{out_dir}/_catalog")
+    write_bucketed(lookups.schedule(versions), f"{database}.schedule", "schedule_key", schedule_buckets,
+                   paths["schedule"])
+
+    locs = spark.read.parquet(paths["locations"])
+    by_stanox = spark.read.parquet(paths["locations_by_stanox"])
+    tocs = spark.read.parquet(paths["toc_codes"])
+    reasons = spark.read.parquet(paths["cancellation_reason"])
+    messages = inputs.messages.persist()
+    try:
+        history = act.activation_history(act.activation_messages(messages), versions, locs, by_stanox, tocs)
+        write_table(history, f"{out_dir}/_activation_history")
+        history = spark.read.parquet(f"{out_dir}/_activation_history")
+        write_table(act.train_activations(history), paths["train_activations"])
+        enriched = events.enriched_events(messages, history, by_stanox).persist()
+        write_table(events.movement_rows(enriched), paths["train_movements"])
+        write_table(events.cancellation_rows(enriched, reasons), paths["train_cancellations"])
+        write_table(events.reinstatement_rows(enriched), paths["train_reinstatements"])
+        enriched.unpersist()
+    finally:
+        messages.unpersist()
+    write_table(describers.train_describers(inputs.signal_feed), paths["train_describers"])
+    return _counts(spark, paths)
+
+
+def backfill_all_tables(spark: SparkSession, base: str) -> DataFrame:
+    return backfill(spark, base, new_run_dir(spark, "backfill"))
+
+
+def write_event_tables(spark: SparkSession, base: str, out_dir: str, batch_id: int = 0) -> DataFrame:
+    """Parse the movement feed once and write the three event tables together.
+
+    The parsed feed and its enrichment are persisted and shared by the three
+    writes; each write replaces the ``batch_id`` partition only, so running
+    the same batch again adds no rows.
+    """
+    inputs = RailInputs(spark, base)
+    messages = inputs.messages.persist()
+    try:
+        history = act.activation_history(act.activation_messages(messages), inputs.schedule_versions,
+                                         inputs.locations, inputs.by_stanox, inputs.toc_codes)
+        enriched = events.enriched_events(messages, history, inputs.by_stanox).persist()
+        outs = {
+            "train_movements": events.movement_rows(enriched),
+            "train_cancellations": events.cancellation_rows(enriched, inputs.reasons),
+            "train_reinstatements": events.reinstatement_rows(enriched),
+        }
+        for name, df in outs.items():
+            write_append(df, f"{out_dir}/{name}", batch_id=batch_id)
+        enriched.unpersist()
+    finally:
+        messages.unpersist()
+    return _counts(spark, {name: f"{out_dir}/{name}" for name in outs})

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Lookups above this many rows are joined by shuffle instead of broadcast.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
+# Size checks already made, per DataFrame object, so a lookup used by several
+# joins of one job is counted once.
+_checked: "weakref.WeakKeyDictionary[DataFrame, DataFrame]" = weakref.WeakKeyDictionary()
+
 
 def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
@@ -16,7 +22,9 @@ def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> Da
     shuffle (or broadcasts it at run time if adaptive execution measures it
     small enough).
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    if df not in _checked:
+        _checked[df] = F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    return _checked[df]
 
 
 def lookup_join(facts: DataFrame, current: DataFrame, on: str | tuple[str, str],
@@ -30,9 +38,8 @@ def lookup_join(facts: DataFrame, current: DataFrame, on: str | tuple[str, str],
     fact_key, lookup_key = (on, on) if isinstance(on, str) else on
     defaults = defaults or {}
     tag = "_lk"
-    side = current.select(F.col(lookup_key).alias(f"{tag}_key"),
+    side = sized_broadcast(current, max_broadcast_rows).select(F.col(lookup_key).alias(f"{tag}_key"),
                           *[F.col(src).alias(f"{tag}_{out}") for out, src in columns.items()])
-    side = sized_broadcast(side, max_broadcast_rows)
     joined = facts.join(side, F.col(fact_key) == F.col(f"{tag}_key"), "left")
     outs = []
     for out in columns:

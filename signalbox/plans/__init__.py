@@ -1 +1,16 @@
-"""The rail tables and the reports built on them, as DataFrame functions."""
+"""The rail tables and the reports built on them, as DataFrame functions.
+
+Beside the modules lie ``*.sql`` files: plain SQL over the input tables
+(registered as views under their names) stating what a query returns, used
+to check the DataFrame plans against an independent engine.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+
+def reference_sql() -> dict[str, str]:
+    """Query name -> SQL text, for every ``<name>.sql`` beside these modules."""
+    here = Path(__file__).parent
+    return {p.stem: p.read_text() for p in sorted(here.glob("*.sql"))}

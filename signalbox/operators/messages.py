@@ -11,6 +11,23 @@ from pyspark.sql.types import StructType
 from signalbox.functions.scalars import is_json_object_text, json_elements
 
 
+def spread_for_parsing(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give a batch read at least one task per core before CPU-heavy parsing.
+
+    A scan of a few large files (or one row group) yields fewer tasks than
+    cores; a round-robin repartition then lets every core parse. A scan
+    that already has enough splits, as on a large input, is left alone, and
+    so is a stream (its micro-batches are spread inside ``foreachBatch``).
+    """
+    if df.isStreaming:
+        return df
+    spark = df.sparkSession
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)
+
+
 def unnest_messages(feed: DataFrame, schema: StructType, text: str = "text",
                     keep: Sequence[str] = ("partition", "offset", "rowtime"),
                     objects_only: bool = True) -> DataFrame:
@@ -23,6 +40,7 @@ def unnest_messages(feed: DataFrame, schema: StructType, text: str = "text",
     ``objects_only`` they are dropped. Each element is parsed once, inside
     the array, before the explode.
     """
+    feed = spread_for_parsing(feed)
     parsed = F.transform(
         json_elements(F.col(text)),
         lambda m: F.struct(is_json_object_text(m).alias("is_object"),

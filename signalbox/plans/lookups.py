@@ -17,6 +17,7 @@ from signalbox.functions.scalars import (
 )
 from signalbox.operators.conform import conform
 from signalbox.operators.keyed import collect_by_key, first_by_key, latest_by_key
+from signalbox.operators.messages import spread_for_parsing
 from signalbox.schemas import (
     CANCELLATION_REASON_COLUMNS, LOCATIONS_COLUMNS, SCHEDULE_COLUMNS, TIMETABLE_LINE, TIPLOC_COLUMNS,
     TOC_CODES_COLUMNS,
@@ -104,6 +105,7 @@ def timetable_records(lines: DataFrame) -> DataFrame:
     Adds ``readable`` (valid UTF-8 holding one JSON object), ``kind`` (its
     first top-level key) and ``record`` (the schedule and TIPLOC parts).
     """
+    lines = spread_for_parsing(lines)
     text = payload_text(F.col("val"))
     utf8 = F.is_valid_utf8(text)
     keys = F.when(utf8, F.json_object_keys(text))

@@ -100,7 +100,9 @@ class LiveEnrichment:
             ready = pending.where(ready_cond)
             still_held = pending.where(~ready_cond)
 
-            history = read_batches(self.spark, self.path("train_activations"), batch_id).drop("batch_id")
+            stored = read_batches(self.spark, self.path("train_activations"), batch_id)
+            # Before the first activation lands the history is empty: this batch's (empty) versions.
+            history = activations if stored is None else stored.drop("batch_id")
             enriched = events.enriched_events(ready, history, lk.by_stanox).persist()
             write_append(events.movement_rows(enriched), self.path("train_movements"), batch_id=batch_id)
             write_append(events.cancellation_rows(enriched, lk.reasons), self.path("train_cancellations"),

@@ -20,6 +20,7 @@ from signalbox.plans.events import attach_activation
 from signalbox.schemas import ACTIVATION_COLUMNS
 from signalbox.session import new_run_dir
 from signalbox.sinks.tables import write_append, write_bucketed, write_table
+from signalbox.streaming.common import read_batches
 from signalbox.streaming.publish import create_database
 from signalbox.sources import files, logs
 
@@ -268,13 +269,19 @@ def berth_occupancy(spark: SparkSession, base: str) -> DataFrame:
 
 def _counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     """One row per written table: its name and the rows it now holds."""
-    parts = [spark.read.parquet(path).select(F.lit(name).alias("table_name"), F.lit(1).alias("_one"))
-             for name, path in tables.items()]
+    parts = []
+    for name, path in tables.items():
+        written = read_batches(spark, path)
+        # A table that has received no rows yet has no files; it counts as empty.
+        if written is not None:
+            parts.append(written.select(F.lit(name).alias("table_name"), F.lit(1).alias("_one")))
+    names = spark.createDataFrame([(n,) for n in tables], "table_name string")
+    if not parts:
+        return names.select("table_name", F.lit(0).cast("long").alias("row_count"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     counted = out.groupBy("table_name").agg(F.count("_one").alias("row_count"))
-    names = spark.createDataFrame([(n,) for n in tables], "table_name string")
     return names.join(counted, "table_name", "left").select(
         "table_name", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"))
 

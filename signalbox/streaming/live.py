@@ -126,9 +126,10 @@ class LiveEnrichment:
         empty = self.spark.createDataFrame([], "partition int, offset long, rowtime timestamp, text string")
         self.process(empty, FLUSH_BATCH, final=True)
 
-    def table(self, name: str) -> DataFrame:
-        """A finished table (without the batch column)."""
-        return read_batches(self.spark, self.path(name)).drop("batch_id")
+    def table(self, name: str) -> DataFrame | None:
+        """A finished table (without the batch column); None while it has received no rows."""
+        written = read_batches(self.spark, self.path(name))
+        return None if written is None else written.drop("batch_id")
 
     def progress(self) -> DataFrame:
         """Per batch: greatest arrival time seen, facts held back and facts that arrived late."""

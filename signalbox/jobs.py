@@ -66,7 +66,10 @@ def offshore_locations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def location_rejects(spark: SparkSession, base: str) -> DataFrame:
-    return audits.location_rejects(RailInputs(spark, base).location_rows)
+    """Rejected location lines, written to a quarantine table and read back."""
+    path = new_run_dir(spark, "location-quarantine")
+    write_table(audits.location_rejects(RailInputs(spark, base).location_rows), path)
+    return spark.read.parquet(path)
 
 
 # --- timetable -------------------------------------------------------------------
@@ -238,7 +241,10 @@ def route_messages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feed_rejects(spark: SparkSession, base: str) -> DataFrame:
-    return audits.feed_rejects(RailInputs(spark, base).movement_feed)
+    """Rejected feed records and messages, written to a quarantine table and read back."""
+    path = new_run_dir(spark, "feed-quarantine")
+    write_table(audits.feed_rejects(RailInputs(spark, base).movement_feed), path)
+    return spark.read.parquet(path)
 
 
 def lookup_end_offsets(spark: SparkSession, base: str) -> DataFrame:

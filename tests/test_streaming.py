@@ -131,3 +131,24 @@ def test_hourly_late_counts_take_late_rows(spark, scratch):
     got = sorted((r["window_start"].hour, r["toc"] or "", r["late_movements"])
                  for r in current_late_counts(spark, out).collect())
     assert got == [(8, "", 1), (8, "A", 1), (9, "A", 1)]
+
+
+def test_positions_stream_keeps_the_latest_per_train(spark, scratch):
+    from signalbox.streaming.positions import current_positions, positions_upsert_step, start_positions_stream
+    cols = ("train_id string, actual_timestamp timestamp, event_type string, loc_stanox string, "
+            "mvt_description string, platform string, variation string, toc string, rowtime timestamp, "
+            "partition int, offset long, pos int")
+    rows = [("T1", T0, "DEPARTURE", "1", "A", "", "ON TIME", "X", T0, 0, 0, 1),
+            ("T1", T0 + dt.timedelta(minutes=5), "ARRIVAL", "2", "B", "", "ON TIME", "X", T0, 0, 1, 1),
+            ("T1", T0 + dt.timedelta(minutes=5), "DEPARTURE", "2", "B", "", "ON TIME", "X", T0, 0, 2, 1),
+            ("T1", T0 + dt.timedelta(minutes=1), "ARRIVAL", "9", "Z", "", "ON TIME", "X", T0, 0, 3, 1),
+            ("T2", None, "ARRIVAL", "3", "C", "", "ON TIME", "X", T0, 0, 4, 1)]
+    df = spark.createDataFrame(rows, cols)
+    landing, table, ckpt = f"{scratch}/landing", f"{scratch}/positions", f"{scratch}/ckpt"
+    land(df.where("offset < 2"), landing)
+    run_to_end(start_positions_stream(spark, landing, table, ckpt, max_files_per_trigger=1))
+    land(df.where("offset >= 2"), landing)
+    run_to_end(start_positions_stream(spark, landing, table, ckpt, max_files_per_trigger=1))
+    positions_upsert_step(table)(df.where("offset >= 2"), 1)
+    got = [(r["train_id"], r["event_type"], r["loc_stanox"]) for r in current_positions(spark, table).collect()]
+    assert got == [("T1", "DEPARTURE", "2")]

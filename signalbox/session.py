@@ -44,7 +44,7 @@ def build_session(app_name: str = "signalbox", master: str | None = None,
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``).
 
     Raises when the cluster names none: a machine-local temporary folder
     would not be visible to other executors.
@@ -52,6 +52,8 @@ def work_dir(spark: SparkSession) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not base:
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder that every executor can reach")

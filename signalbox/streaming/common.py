@@ -43,3 +43,12 @@ def read_batches(spark: SparkSession, path: str, upto_batch: int | None = None)
     if upto_batch is not None:
         df = df.where(df["batch_id"] <= upto_batch)
     return df
+
+
+def with_event_time(feed: DataFrame, delay: str, column: str = "rowtime") -> DataFrame:
+    """Use a record-time column as event time, tolerating ``delay`` of disorder.
+
+    Stateful operators downstream keep state until the watermark (greatest
+    event time seen minus ``delay``) passes it, and drop rows behind it.
+    """
+    return feed.withWatermark(column, delay)

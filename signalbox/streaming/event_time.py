@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from signalbox.operators.messages import route_messages
+from signalbox.streaming.common import with_event_time
 
 VERSION_STATE = "t_us long, partition int, offset long, pos int, schedule_key string"
 FACT_STATE = "t_us long, partition int, offset long, pos int"
@@ -102,7 +103,7 @@ def tagged_versions_and_facts(history: DataFrame, messages: DataFrame) -> DataFr
 
 def stream_as_of_matches(tagged: DataFrame, delay: str) -> DataFrame:
     """Match each fact to its key's latest version at or before it, once the watermark passes it."""
-    matched = (tagged.withWatermark("event_time", delay)
+    matched = (with_event_time(tagged, delay, "event_time")
                .groupBy("train_id")
                .transformWithStateInPandas(AsOfProcessor(), MATCH_SCHEMA, "Append", "EventTime"))
     return matched.select("partition", "offset", "pos", F.timestamp_micros("t_us").alias("rowtime"), "train_id",

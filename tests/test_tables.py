@@ -83,3 +83,15 @@ def test_daily_updates_are_landed_uninterpreted(spark):
         "source_file string, line_no long, landed_at timestamp, val binary")
     got = files.land_daily_updates(lines).collect()
     assert [(r["weekday"], bytes(r["val"])) for r in got] == [("mon", b"{}")]
+
+
+def test_keyed_json_reason_file(spark, scratch):
+    folder = scratch.replace("file:", "") + "/reasons"
+    os.makedirs(folder)
+    # Made-up reason lines for the test.
+    with open(f"{folder}/reasons.dat", "w", encoding="utf-8") as fh:
+        fh.write('M1:{"canx_reason": "Signal – failure", "canx_abbrev": "SIG"}\nbad line\n'
+                 'M2:{"canx_reason": "Crew", "canx_abbrev": "CRW"}\n')
+    got = [(r["canx_reason_code"], r["canx_reason"], r["line_no"])
+           for r in files.read_keyed_json_lines(spark, folder).orderBy("line_no").collect()]
+    assert got == [("M1", "Signal – failure", 0), ("M2", "Crew", 2)]

@@ -1,6 +1,8 @@
 """Point-in-time joins: golden cases and a property test against brute force."""
 
+import contextlib
 import datetime as dt
+import io
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -101,3 +103,39 @@ def test_matches_brute_force(spark, facts, versions, bucket):
             assert r["v"] is None
         else:
             assert r["v"]["p"] in want
+
+
+def test_shuffle_plan_with_a_hot_key_matches_brute_force(spark):
+    settings_ = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1024",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings_}
+    for k, v in settings_.items():
+        spark.conf.set(k, v)
+    try:
+        # A third of the facts belong to one key.
+        facts = [("hot", m) for m in range(0, 3000, 3)] + [(f"k{i % 50}", i % 600) for i in range(2000)]
+        versions = [("hot", m, 0, f"h{m}") for m in range(0, 3000, 97)] + \
+                   [(f"k{i}", 100 + i, 0, f"v{i}") for i in range(50)]
+        got = as_of_join(facts_df(spark, facts), versions_df(spark, versions), "k", "ts", "k", "vt", ["o"], ["p"],
+                         "v", "left")
+        rows = {r["id"]: (None if r["v"] is None else r["v"]["p"]) for r in got.collect()}
+        assert len(rows) == len(facts)
+        for i, (k, m) in enumerate(facts):
+            best = max((v for v in versions if v[0] == k and v[1] <= m), default=None, key=lambda v: v[1])
+            assert rows[i] == (None if best is None else best[3])
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            got.explain()
+        assert "SortMergeJoin" in out.getvalue()
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

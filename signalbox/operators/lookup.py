@@ -29,16 +29,24 @@ def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> Da
 
 def lookup_join(facts: DataFrame, current: DataFrame, on: str | tuple[str, str],
                 columns: dict[str, str], defaults: dict[str, str] | None = None,
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                max_broadcast_rows: int | None = None) -> DataFrame:
     """Left-join facts to a lookup keyed by one column, with default labels.
 
     ``columns`` maps output names to lookup columns. The lookup must hold one
     row per key, so a fact never fans out. NULL keys match nothing.
+
+    By default Spark decides how to join: it broadcasts the lookup only when
+    its size statistics (or, under adaptive execution, the measured shuffle
+    size) fall below ``spark.sql.autoBroadcastJoinThreshold``, and shuffles
+    both sides otherwise. ``max_broadcast_rows`` instead counts the lookup's
+    rows and broadcasts it when they are at most that many.
     """
     fact_key, lookup_key = (on, on) if isinstance(on, str) else on
     defaults = defaults or {}
     tag = "_lk"
-    side = sized_broadcast(current, max_broadcast_rows).select(F.col(lookup_key).alias(f"{tag}_key"),
+    if max_broadcast_rows is not None:
+        current = sized_broadcast(current, max_broadcast_rows)
+    side = current.select(F.col(lookup_key).alias(f"{tag}_key"),
                           *[F.col(src).alias(f"{tag}_{out}") for out, src in columns.items()])
     joined = facts.join(side, F.col(fact_key) == F.col(f"{tag}_key"), "left")
     outs = []
@@ -52,7 +60,7 @@ def lookup_join(facts: DataFrame, current: DataFrame, on: str | tuple[str, str],
 
 def role_join(facts: DataFrame, current: DataFrame, lookup_key: str,
               roles: dict[str, tuple[str, dict[str, str]]],
-              max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+              max_broadcast_rows: int | None = None) -> DataFrame:
     """Join one lookup several times, once per role (for example origin and destination).
 
     ``roles`` maps a role name to ``(fact_key_column, {output: lookup_column})``.

@@ -31,6 +31,42 @@ from pyspark.sql import functions as F
 _VK, _VT, _TO = "_v_key", "_v_time", "_v_valid_to"
 
 
+def next_in_key(rows: DataFrame, key: str, time: str, order: Sequence[str] = (),
+                carry: Sequence[str] = (), bucket_seconds: int | None = 3600,
+                name: str = "next") -> DataFrame:
+    """Add struct ``name``: the next row of the same key by ``(time, *order)``.
+
+    The struct holds ``time`` and the ``carry`` columns of that row; it is
+    NULL for a key's last row. With ``bucket_seconds`` the rows of a key are
+    windowed per time bucket, and the first row of the key's next non-empty
+    bucket is found with a small per-key window over bucket starts, so no
+    task ever holds all rows of one key. ``None`` uses one window per key.
+    """
+    ordering = [F.col(time), *[F.col(o) for o in order]]
+    row = F.struct(F.col(time).alias(time), *[F.col(o).alias(f"_order{i}") for i, o in enumerate(order)],
+                   *[F.col(c).alias(c) for c in carry])
+
+    def visible(c: str):
+        return F.struct(*[F.col(f"{c}.{f}").alias(f) for f in (time, *carry)])
+
+    if bucket_seconds is None:
+        w = Window.partitionBy(key).orderBy(*ordering)
+        return rows.withColumn("_nk_row", row).withColumn(name, F.lead("_nk_row").over(w)) \
+            .withColumn(name, F.when(F.col(name).isNotNull(), visible(name))).drop("_nk_row")
+    micros = F.col(time) if _is_numeric(rows, time) else F.unix_micros(F.col(time))
+    v = rows.withColumn("_nk_bucket", F.floor(micros / F.lit(bucket_seconds * 1_000_000))).withColumn("_nk_row", row)
+    in_bucket = Window.partitionBy(key, "_nk_bucket").orderBy(*ordering)
+    v = v.withColumn("_nk_next", F.lead("_nk_row").over(in_bucket))
+    starts = v.groupBy(key, "_nk_bucket").agg(F.min("_nk_row").alias("_nk_start"))
+    next_start = (starts
+                  .withColumn("_nk_next_start", F.lead("_nk_start").over(Window.partitionBy(key).orderBy("_nk_bucket")))
+                  .drop("_nk_start"))
+    out = (v.join(next_start, [key, "_nk_bucket"], "left")
+           .withColumn(name, F.coalesce(F.col("_nk_next"), F.col("_nk_next_start"))))
+    return (out.withColumn(name, F.when(F.col(name).isNotNull(), visible(name)))
+            .drop("_nk_bucket", "_nk_row", "_nk_next", "_nk_next_start"))
+
+
 def validity_intervals(versions: DataFrame, key: str, time: str, order: Sequence[str] = (),
                        bucket_seconds: int | None = 3600, valid_to: str = "valid_to") -> DataFrame:
     """Add ``valid_to``: the time the next version of the same key takes over.
@@ -40,22 +76,8 @@ def validity_intervals(versions: DataFrame, key: str, time: str, order: Sequence
     matches. With ``bucket_seconds`` the window is split by time bucket (see
     the module notes); ``None`` uses one window per key.
     """
-    ordering = [F.col(time), *[F.col(o) for o in order]]
-    if bucket_seconds is None:
-        w = Window.partitionBy(key).orderBy(*ordering)
-        return versions.withColumn(valid_to, F.lead(time).over(w))
-    micros = F.col(time) if _is_numeric(versions, time) else F.unix_micros(F.col(time))
-    bucket = F.floor(micros / F.lit(bucket_seconds * 1_000_000))
-    v = versions.withColumn("_bucket", bucket)
-    in_bucket = Window.partitionBy(key, "_bucket").orderBy(*ordering)
-    v = v.withColumn("_next", F.lead(time).over(in_bucket))
-    starts = v.groupBy(key, "_bucket").agg(F.min(time).alias("_start"))
-    next_start = (starts
-                  .withColumn("_next_start", F.lead("_start").over(Window.partitionBy(key).orderBy("_bucket")))
-                  .drop("_start"))
-    return (v.join(next_start, [key, "_bucket"], "left")
-            .withColumn(valid_to, F.coalesce(F.col("_next"), F.col("_next_start")))
-            .drop("_bucket", "_next", "_next_start"))
+    nxt = next_in_key(versions, key, time, order, bucket_seconds=bucket_seconds, name="_next_version")
+    return nxt.withColumn(valid_to, F.col(f"_next_version.{time}")).drop("_next_version")
 
 
 def _is_numeric(df: DataFrame, column: str) -> bool:

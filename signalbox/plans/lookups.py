@@ -7,7 +7,7 @@ newest row per key is taken with a partial (map-side) aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -18,6 +18,7 @@ from signalbox.functions.scalars import (
 from signalbox.operators.conform import conform
 from signalbox.operators.keyed import collect_by_key, first_by_key, latest_by_key
 from signalbox.operators.messages import spread_for_parsing
+from signalbox.operators.temporal import next_in_key
 from signalbox.schemas import (
     CANCELLATION_REASON_COLUMNS, LOCATIONS_COLUMNS, SCHEDULE_COLUMNS, TIMETABLE_LINE, TIPLOC_COLUMNS,
     TOC_CODES_COLUMNS,
@@ -194,22 +195,20 @@ def tiploc(lines: DataFrame, fix_typos: bool = False) -> DataFrame:
     return latest_by_key(rows, "tiploc_code", ["landed_at", "line_no"]).select(*TIPLOC_COLUMNS)
 
 
-def schedule_changes(versions: DataFrame) -> DataFrame:
+def schedule_changes(versions: DataFrame, bucket_seconds: int | None = 3600) -> DataFrame:
     """Versions that differ from their key's previous version, naming the changed columns.
 
-    The comparison is NULL-safe. A per-key window over versions: a schedule
-    has a handful of versions, one per landed timetable.
+    The comparison is NULL-safe. Each version is paired with the next one of
+    its key (by ``version_time, line_no``) using the bucketed ``next_in_key``,
+    so a key with very many versions is still spread over many tasks.
     """
     compared = [c for c in SCHEDULE_COLUMNS if c != "schedule_key"]
-    w = Window.partitionBy("schedule_key").orderBy("version_time", "line_no")
-    prev = versions.select(
-        "schedule_key", "version_time", "line_no", *compared,
-        F.lag(F.struct("version_time", *compared)).over(w).alias("_prev"))
+    paired = next_in_key(versions, "schedule_key", "version_time", ["line_no"], carry=compared,
+                         bucket_seconds=bucket_seconds, name="_next")
     changed = F.filter(
-        F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_prev.{c}")), F.lit(c)) for c in compared]),
+        F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_next.{c}")), F.lit(c)) for c in compared]),
         lambda x: x.isNotNull())
-    return (prev.where(F.col("_prev").isNotNull())
-            .select("schedule_key", "version_time", F.col("_prev.version_time").alias("previous_time"),
-                    changed.alias("changed"))
+    return (paired.where(F.col("_next").isNotNull())
+            .select("schedule_key", F.col("_next.version_time").alias("version_time"),
+                    F.col("version_time").alias("previous_time"), changed.alias("changed"))
             .where(F.size("changed") > 0))
-

@@ -21,7 +21,7 @@ described AS (
         CASE WHEN json_type(json_extract(m, '$.SF_MSG')) = 'OBJECT' THEN json_extract_string(m, '$.SF_MSG.data') WHEN json_type(json_extract(m, '$.SG_MSG')) = 'OBJECT' THEN json_extract_string(m, '$.SG_MSG.data') WHEN json_type(json_extract(m, '$.SH_MSG')) = 'OBJECT' THEN json_extract_string(m, '$.SH_MSG.data') ELSE NULL END AS data
     FROM smsgs
 )
-SELECT area_id, time_bucket(INTERVAL 1 HOUR, time) AS hour_start, count(*) AS steps,
+SELECT area_id, timezone('UTC', time_bucket(INTERVAL 1 HOUR, timezone('UTC', time))) AS hour_start, count(*) AS steps,
        count(DISTINCT description) AS descriptions
 FROM described WHERE msg_type = 'CA' AND time IS NOT NULL AND area_id IS NOT NULL
 GROUP BY ALL

@@ -27,11 +27,12 @@ def test_superseded_null_reason_does_not_fail(spark):
 
 def test_schedule_written_in_six_buckets(spark, scratch):
     df = spark.createDataFrame([(f"U{i}/2026-11-02/P",) for i in range(50)], "schedule_key string")
-    spark.sql("CREATE DATABASE IF NOT EXISTS bucket_test")
-    write_bucketed(df, "bucket_test.schedule", "schedule_key", 6, f"{scratch}/schedule")
-    detail = {r["col_name"]: r["data_type"] for r in spark.sql("DESCRIBE EXTENDED bucket_test.schedule").collect()}
+    database = "bucket_test_" + scratch.rsplit("-", 1)[-1]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{scratch}/catalog'")
+    write_bucketed(df, f"{database}.schedule", "schedule_key", 6, f"{scratch}/schedule")
+    detail = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE EXTENDED {database}.schedule").collect()}
     assert detail["Num Buckets"] == "6" and "schedule_key" in detail["Bucket Columns"]
-    assert spark.table("bucket_test.schedule").count() == 50
+    assert spark.table(f"{database}.schedule").count() == 50
 
 
 def test_broker_records_map_to_envelopes(spark):

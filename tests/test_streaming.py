@@ -6,6 +6,7 @@ import json
 from signalbox.plans import activations as act
 from signalbox.plans import events, lookups
 from signalbox.plans.describers import train_describers
+from signalbox.sinks.tables import write_append
 from signalbox.streaming.common import run_to_end
 from signalbox.streaming.describers import start_describer_stream
 from signalbox.streaming.live import LiveEnrichment, LiveLookups, start_live_enrichment
@@ -152,3 +153,37 @@ def test_positions_stream_keeps_the_latest_per_train(spark, scratch):
     positions_upsert_step(table)(df.where("offset >= 2"), 1)
     got = [(r["train_id"], r["event_type"], r["loc_stanox"]) for r in current_positions(spark, table).collect()]
     assert got == [("T1", "DEPARTURE", "2")]
+
+
+def test_timetable_stream_picks_up_new_gzip_files(spark, scratch):
+    import gzip
+    import os
+
+    from signalbox.sources.files import number_lines, read_timetable
+
+    folder = scratch.replace("file:", "") + "/cif"
+    os.makedirs(folder)
+    out, ckpt = f"{scratch}/lines", f"{scratch}/ckpt"
+
+    def land_file(name, lines):
+        with gzip.open(f"{folder}/{name}", "wt") as fh:
+            fh.write("\n".join(lines) + "\n")
+
+    def write(batch, batch_id):
+        write_append(number_lines(batch), out, batch_id=batch_id)
+
+    def run():
+        stream = read_timetable(spark, folder, streaming=True, max_files_per_trigger=1)
+        q = (stream.writeStream.foreachBatch(write).option("checkpointLocation", ckpt)
+             .trigger(availableNow=True).start())
+        run_to_end(q)
+
+    land_file("toc-full.json.gz", ['{"JsonTimetableV1": {}}', '{"TiplocV1": {"tiploc_code": "ALPHA"}}'])
+    run()
+    land_file("toc-update-mon.json.gz", ['{"TiplocV1": {"tiploc_code": "OMEGA"}}'])
+    run()
+    got = spark.read.parquet(out).collect()
+    assert sorted(bytes(r["val"]).decode() for r in got) == sorted(
+        ['{"JsonTimetableV1": {}}', '{"TiplocV1": {"tiploc_code": "ALPHA"}}', '{"TiplocV1": {"tiploc_code": "OMEGA"}}'])
+    assert {r["source_file"].rsplit("/", 1)[-1] for r in got} == {"toc-full.json.gz", "toc-update-mon.json.gz"}
+    assert sorted(r["line_no"] for r in got) == [0, 0, 1]

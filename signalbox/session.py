@@ -7,6 +7,8 @@ executors, so it survives the loss of any one of them.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,17 +48,17 @@ def build_session(app_name: str = "signalbox", master: str | None = None,
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``).
 
-    Raises when the cluster names none: a machine-local temporary folder
-    would not be visible to other executors.
+    Where neither is set, a session that runs in one process gets a temporary folder. On a
+    cluster this raises, since other executors could not see such a folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    base = (spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get("spark.checkpoint.dir", None)
+            or context.getCheckpointDir())
     if not base:
-        base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder that every executor can reach")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder that every executor can reach")
+        base = tempfile.mkdtemp(prefix="signalbox-")
+        context.setCheckpointDir(base)
     return base.rstrip("/")
 
 

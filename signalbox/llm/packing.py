@@ -14,6 +14,7 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,33 +30,67 @@ END_OF_TEXT = 0
 BLOCK_PIECES = 4000
 ISLANDS = 3
 EPOCHS = 2
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 900_000
 
 
 class WordEncoder:
     """Token ids of whole texts, as little-endian 32-bit bytes, by looking up each word once.
 
-    Valid for tokenizers whose pieces never span a space or line break.
+    For byte-level BPE tokenizers that ignore case and white space. A word of letters
+    before U+0130 (which lower-case one by one and are always in composed form) goes
+    straight to the merges, without the full stop or comma after it; any other word goes
+    through the whole tokenizer.
     """
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        # Printable bytes stand for themselves in the vocabulary, the others for the characters from U+0100 on.
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        hidden = [b for b in range(256) if b not in shown]
+        self.letters = {**{b: chr(b) for b in shown}, **{b: chr(256 + i) for i, b in enumerate(hidden)}}
+        self._forget()
+
+    def _forget(self) -> None:
         self.ids: dict[str, bytes] = {"": b""}
+        self._look_up([".", ","])
+
+    def _look_up(self, words: list[str]) -> None:
+        for at in range(0, len(words), 20_000):
+            part = words[at:at + 20_000]
+            for word, made in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.ids[word] = np.array(made.ids, "<u4").tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        others, merge = [], self.tokenizer.model.tokenize
+        for word in words:
+            core, mark = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
+            if not (core.isalpha() and max(core) < "\u0130"):
+                others.append(word)
+                continue
+            core = core.lower()
+            ids = self.ids.get(core)
+            if ids is None:
+                plain = core if core.isascii() else "".join(map(self.letters.__getitem__, core.encode()))
+                ids = self.ids[core] = b"".join(t.id.to_bytes(4, "little") for t in merge(plain))
+            self.ids[word] = ids + self.ids[mark]
+        self._look_up(others)
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         if len(self.ids) > MAX_CACHED_WORDS:
-            self.ids = {"": b""}
-        new = list({w for words in split for w in words if w not in self.ids})
-        for at in range(0, len(new), 20_000):
-            part = new[at:at + 20_000]
-            for word, made in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.ids[word] = np.array(made.ids, "<u4").tobytes()
+            self._forget()
+        self._learn({w for words in split for w in words if w not in self.ids})
         for words in split:
             yield b"".join(map(self.ids.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs, so that known words stay known."""
+    return WordEncoder(tokenizer_file)
+
+
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
                     size: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pieces of each tokenised document, which ends with id 0: piece, start, length and CRC-32 of the ids.
@@ -70,7 +105,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id"
     end = np.array([END_OF_TEXT], "<u4").tobytes()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = _encoder(tokenizer_file)
         for batch in batches:
             for part in slices(batch, 0):
                 rows = []

@@ -17,6 +17,7 @@ third of all documents hold costs no more than a rare one.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,9 @@ PIECE = 56
 # with more repeated pieces than bits, more contexts are gathered than needed, none fewer.
 FILTER_BITS = 27
 # An anchor piece with more contexts than this is not compared within one task.
-CROWDED = 4000
+CROWDED = 40_000
+# Contexts that a task hashes together.
+TOGETHER = 4000
 
 _BYTES = np.random.default_rng(20).integers(0, 2 ** 64, 256, np.uint64, endpoint=False) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
@@ -139,14 +142,13 @@ def _contexts(texts: DataFrame, bits: np.ndarray) -> DataFrame:
     return texts.mapInArrow(run, schema)
 
 
-def _string_hashes(contexts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Context number, place in the context, and two hashes of every string of ``LENGTH`` bytes."""
+def _string_hashes(contexts: list[bytes], base: int = _BASE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Context number, place in the context, and hash of every string of ``LENGTH`` bytes."""
     counts = np.array([len(c) - LENGTH + 1 for c in contexts])
-    data = np.frombuffer(b"".join(contexts), np.uint8)
-    owner = np.repeat(np.arange(len(contexts)), counts)
-    place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    at = place + owner * (LENGTH - 1) + np.repeat(np.cumsum(counts) - counts, counts)
-    return owner, place, _rolling(data, LENGTH)[at].view(np.int64), _rolling(data, LENGTH, 0xD6E8FEB86659FD93)[at].view(np.int64)
+    owner = np.repeat(np.arange(len(contexts), dtype=np.int32), counts)
+    rank = np.arange(len(owner))
+    hashes = _rolling(np.frombuffer(b"".join(contexts), np.uint8), LENGTH, base)[rank + owner * (LENGTH - 1)]
+    return owner, (rank - np.repeat(np.cumsum(counts) - counts, counts)).astype(np.int32), hashes.view(np.int64)
 
 
 RUNS = "context_id binary, first long, last long, crowded_piece long"
@@ -161,35 +163,40 @@ def _runs(ids: list[bytes], owner: np.ndarray, place: np.ndarray) -> pa.RecordBa
          pa.array(place[last], pa.int64()), pa.nulls(len(new), pa.int64())], ["c0", "c1", "c2", "c3"])
 
 
-def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shared_strings(groups: list[dict[bytes, bytes]]) -> pa.RecordBatch:
+    """Runs of strings that stand in more than one context of a group, or twice in one."""
+    ids = [i for g in groups for i in g]
+    contexts = [c for g in groups for c in g.values()]
+    group = np.repeat(np.arange(len(groups), dtype=np.int32), [len(g) for g in groups])
+    parts = [_string_hashes(contexts[i:i + TOGETHER]) for i in range(0, len(contexts), TOGETHER)]
+    owner = np.concatenate([p[0] + np.int32(i * TOGETHER) for i, p in enumerate(parts)])
+    place, hashes = (np.concatenate([p[i] for p in parts]) for i in (1, 2))
+    order = np.argsort(hashes, kind="stable")
+    same = (np.diff(hashes[order]) == 0) & (np.diff(group[owner[order]]) == 0)
+    shared = np.sort(order[np.append(same, False) | np.append(False, same)])
+    return _runs(ids, owner[shared], place[shared])
+
+
+def _compare(batches: Iterable[pa.RecordBatch], crowd: int = CROWDED) -> Iterator[pa.RecordBatch]:
     """Shared strings among the contexts of each anchor piece; rows come sorted by piece.
 
-    A piece with more than ``CROWDED`` contexts is only named, to be compared string by string.
+    A piece with more than ``crowd`` contexts is only named, to be compared string by string.
     """
     group: dict[bytes, bytes] = {}
     held: list[dict[bytes, bytes]] = []
     current, crowded = None, False
-
-    def compare() -> pa.RecordBatch:
-        ids = [i for g in held for i in g]
-        owner, place, one, two = _string_hashes([c for g in held for c in g.values()])
-        order = np.argsort(one, kind="stable")
-        same = (np.diff(one[order]) == 0) & (np.diff(two[order]) == 0)
-        shared = np.sort(order[np.append(same, False) | np.append(False, same)])
-        return _runs(ids, owner[shared], place[shared])
-
     for batch in batches:
         for piece, name, context in zip(*(c.to_pylist() for c in batch.columns)):
             if piece != current:
                 if len(group) > 1:
                     held.append(group)
-                    if sum(map(len, held)) > CROWDED:
-                        yield compare()
+                    if sum(map(len, held)) > TOGETHER:
+                        yield _shared_strings(held)
                         held = []
                 group, current, crowded = {}, piece, False
             if not crowded:
                 group[name] = context
-                if len(group) > CROWDED:
+                if len(group) > crowd:
                     group, crowded = {}, True
                     yield pa.RecordBatch.from_arrays(
                         [pa.nulls(1, pa.binary()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array([piece])],
@@ -197,7 +204,7 @@ def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if len(group) > 1:
         held.append(group)
     if held:
-        yield compare()
+        yield _shared_strings(held)
 
 
 def _compare_crowded(contexts: DataFrame) -> DataFrame:
@@ -206,9 +213,11 @@ def _compare_crowded(contexts: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(batch, 1, 200_000):
                 ids = part.column(0).to_pylist()
-                owner, place, one, two = _string_hashes(part.column(1).to_pylist())
+                contexts = part.column(1).to_pylist()
+                owner, place, one = _string_hashes(contexts)
+                two = _string_hashes(contexts, 0xD6E8FEB86659FD93)[2]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([ids[i] for i in owner.tolist()], pa.binary()), pa.array(place), pa.array(one), pa.array(two)],
+                    [pa.array([ids[i] for i in owner.tolist()], pa.binary()), pa.array(place, pa.int64()), pa.array(one), pa.array(two)],
                     ["context_id", "at", "h1", "h2"])
 
     strings = stored(contexts.groupBy("context_id", "context").agg(F.count("*")).select("context_id", "context")
@@ -217,7 +226,7 @@ def _compare_crowded(contexts: DataFrame) -> DataFrame:
     return strings.join(twice, ["h1", "h2"]).select("context_id", F.col("at").alias("first"), F.col("at").alias("last"))
 
 
-def repeated_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def repeated_spans(docs: DataFrame, text_col: str = "text", crowd: int = CROWDED) -> DataFrame:
     """``text_id`` (16-byte address of a text) and its repeated ``spans`` (from, to), which may overlap.
 
     Texts without a repeat have no row; equal texts have one row together.
@@ -227,7 +236,8 @@ def repeated_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
     contexts = stored(_contexts(texts, _bit_table(repeated.select(F.col("piece").alias("id")))), "repeat-contexts")
 
     given = contexts.where("context is not null").select("piece", "context_id", "context")
-    compared = stored(given.repartition("piece").sortWithinPartitions("piece").mapInArrow(_compare, RUNS), "repeat-runs")
+    compared = stored(given.repartition("piece").sortWithinPartitions("piece").mapInArrow(
+        partial(_compare, crowd=crowd), RUNS), "repeat-runs")
     crowded = compared.where("crowded_piece is not null").select(F.col("crowded_piece").alias("piece"))
     partly = compared.where("crowded_piece is null").select("context_id", "first", "last").union(
         _compare_crowded(given.join(crowded, "piece", "left_semi")))

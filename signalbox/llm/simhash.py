@@ -209,9 +209,9 @@ def _links(prints: DataFrame, keys_of: Callable, full: int | None) -> DataFrame:
             .sortWithinPartitions("key", "simhash").mapInArrow(link, LINKS))
 
 
-def near_fingerprints(prints: DataFrame) -> DataFrame:
+def near_fingerprints(prints: DataFrame, full: int = FULL_GROUP) -> DataFrame:
     """Links between distinct fingerprints (column ``simhash``) that connect all within ``MAX_BITS`` bits."""
-    links = stored(_links(prints, golay_keys, FULL_GROUP), "simhash-links")
+    links = stored(_links(prints, golay_keys, full), "simhash-links")
     crowded = links.where("full").select(F.col("a").alias("simhash")).distinct()
     return (links.where("not full").select("a", "b")
             .union(_links(crowded, nibble_keys, None).select("a", "b")).distinct())

@@ -18,10 +18,14 @@ __all__ = [
     "parse_date", "composite_key", "pad_code", "geo_point", "fill_default", "decode_codes",
     "swap_schedule_type", "route_endpoints", "late_indicator", "variation_label",
     "platform_label", "payload_text", "nested_row", "whole_number", "utc_day", "utc_hour",
-    "is_json_object_text",
+    "is_json_object_text", "json_object", "text_elements", "decimal_number",
 ]
 
 
+# Instants are kept as 64-bit microseconds.
+_MAX_EPOCH_MS = (2 ** 63 - 1) // 1000
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -37,8 +41,30 @@ def json_query(json: Column | str, path: str) -> Column:
 
 
 def json_elements(json: Column | str) -> Column:
-    """A JSON array as an array of element texts; NULL unless the text is an array."""
-    return F.from_json(_col(json), "array<string>")
+    """A JSON array as an array of element texts; NULL unless the whole text is one array."""
+    return _whole(json, "array<array<string>>")
+
+
+def _whole(json: Column | str, schema: str) -> Column:
+    # The text is parsed inside brackets, so that anything after its first value shows up.
+    parsed = F.from_json(F.concat(F.lit("["), _col(json), F.lit("]")), schema, {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 1, parsed[0])
+
+
+def json_object(json: Column | str) -> Column:
+    """The text if the whole of it is one JSON object, else NULL."""
+    c = _col(json)
+    return F.when(F.ltrim(c).startswith("{") & _whole(c, "array<string>").isNotNull(), c)
+
+
+def text_elements(json: Column | str) -> Column:
+    """For each element of a JSON array whether it is a text that starts like an object.
+
+    NULL where the array holds no such text, which a search of the raw text rules out cheaply.
+    """
+    c = _col(json)
+    return F.when(c.rlike(r'"\s*\{'), F.transform(
+        F.from_json(c, "array<variant>"), lambda v: F.schema_of_variant(v) == "STRING"))
 
 
 def json_exists(wrapper: Column | str) -> Column:
@@ -52,8 +78,9 @@ def is_json_object_text(element: Column | str) -> Column:
 
 
 def epoch_ms_to_timestamp(c: Column | str) -> Column:
-    """Epoch-millisecond text to an instant; blank or non-numeric text gives NULL."""
-    return F.timestamp_millis(_col(c).try_cast("long"))
+    """Epoch-millisecond text to an instant; blank, non-numeric or out-of-range text gives NULL."""
+    ms = _col(c).try_cast("long")
+    return F.timestamp_millis(F.when(ms.between(-_MAX_EPOCH_MS, _MAX_EPOCH_MS), ms))
 
 
 def parse_date(c: Column | str) -> Column:
@@ -73,8 +100,13 @@ def pad_code(c: Column | str, width: int = 5) -> Column:
 
 def geo_point(lat: Column | str, lon: Column | str) -> Column:
     """A non-NULL point whose fields are NULL when the text is not a number."""
-    return F.struct(_col(lat).try_cast("double").alias("lat"),
-                    _col(lon).try_cast("double").alias("lon"))
+    return F.struct(decimal_number(lat).alias("lat"), decimal_number(lon).alias("lon"))
+
+
+def decimal_number(c: Column | str) -> Column:
+    """Text in decimal notation as a double; ``NaN``, ``Infinity``, type suffixes and other text give NULL."""
+    c = _col(c)
+    return F.when(c.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), c.try_cast("double"))
 
 
 def fill_default(c: Column | str, value: str) -> Column:

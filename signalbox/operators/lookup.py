@@ -2,50 +2,25 @@
 
 from __future__ import annotations
 
-import weakref
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups above this many rows are joined by shuffle instead of broadcast.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-# Size checks already made, per DataFrame object, so a lookup used by several
-# joins of one job is counted once.
-_checked: "weakref.WeakKeyDictionary[DataFrame, DataFrame]" = weakref.WeakKeyDictionary()
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned unmarked, and Spark joins it by
-    shuffle (or broadcasts it at run time if adaptive execution measures it
-    small enough).
-    """
-    if df not in _checked:
-        _checked[df] = F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-    return _checked[df]
-
 
 def lookup_join(facts: DataFrame, current: DataFrame, on: str | tuple[str, str],
-                columns: dict[str, str], defaults: dict[str, str] | None = None,
-                max_broadcast_rows: int | None = None) -> DataFrame:
+                columns: dict[str, str], defaults: dict[str, str] | None = None) -> DataFrame:
     """Left-join facts to a lookup keyed by one column, with default labels.
 
     ``columns`` maps output names to lookup columns. The lookup must hold one
     row per key, so a fact never fans out. NULL keys match nothing.
 
-    By default Spark decides how to join: it broadcasts the lookup only when
+    Spark decides how to join: it broadcasts the lookup only when
     its size statistics (or, under adaptive execution, the measured shuffle
     size) fall below ``spark.sql.autoBroadcastJoinThreshold``, and shuffles
-    both sides otherwise. ``max_broadcast_rows`` instead counts the lookup's
-    rows and broadcasts it when they are at most that many.
+    both sides otherwise.
     """
     fact_key, lookup_key = (on, on) if isinstance(on, str) else on
     defaults = defaults or {}
     tag = "_lk"
-    if max_broadcast_rows is not None:
-        current = sized_broadcast(current, max_broadcast_rows)
     side = current.select(F.col(lookup_key).alias(f"{tag}_key"),
                           *[F.col(src).alias(f"{tag}_{out}") for out, src in columns.items()])
     joined = facts.join(side, F.col(fact_key) == F.col(f"{tag}_key"), "left")
@@ -59,14 +34,12 @@ def lookup_join(facts: DataFrame, current: DataFrame, on: str | tuple[str, str],
 
 
 def role_join(facts: DataFrame, current: DataFrame, lookup_key: str,
-              roles: dict[str, tuple[str, dict[str, str]]],
-              max_broadcast_rows: int | None = None) -> DataFrame:
+              roles: dict[str, tuple[str, dict[str, str]]]) -> DataFrame:
     """Join one lookup several times, once per role (for example origin and destination).
 
     ``roles`` maps a role name to ``(fact_key_column, {output: lookup_column})``.
     """
     out = facts
     for fact_key, columns in roles.values():
-        out = lookup_join(out, current, (fact_key, lookup_key), columns,
-                          max_broadcast_rows=max_broadcast_rows)
+        out = lookup_join(out, current, (fact_key, lookup_key), columns)
     return out

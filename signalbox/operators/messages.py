@@ -8,29 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from signalbox.functions.scalars import is_json_object_text, json_elements
-
-
-def spread_for_parsing(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give a batch read at least one task per core before CPU-heavy parsing.
-
-    A scan of a few large files (or one row group) yields fewer tasks than
-    cores; a round-robin repartition then lets every core parse. A scan
-    that already has enough splits, as on a large input, is left alone, and
-    so is a stream (its micro-batches are spread inside ``foreachBatch``).
-    """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
-        return df
-    return df.repartition(wanted)
+from signalbox.functions.scalars import is_json_object_text, json_elements, text_elements
 
 
 def unnest_messages(feed: DataFrame, schema: StructType, text: str = "text",
                     keep: Sequence[str] = ("partition", "offset", "rowtime"),
-                    objects_only: bool = True) -> DataFrame:
+                    objects_only: bool = True, with_keys: bool = False) -> DataFrame:
     """One row per element of each envelope's JSON array.
 
     Columns: the ``keep`` columns of the envelope, ``pos`` (1-based index of
@@ -38,16 +21,19 @@ def unnest_messages(feed: DataFrame, schema: StructType, text: str = "text",
     ``schema``). NULL, empty, truncated or non-array text gives no rows.
     Elements that are not objects still count for positions; with
     ``objects_only`` they are dropped. Each element is parsed once, inside
-    the array, before the explode.
+    the array, before the explode. ``with_keys`` adds the element's top-level
+    keys.
     """
-    feed = spread_for_parsing(feed)
+    texts = text_elements(F.col(text))
     parsed = F.transform(
         json_elements(F.col(text)),
-        lambda m: F.struct(is_json_object_text(m).alias("is_object"),
-                           F.from_json(m, schema).alias("msg")))
+        lambda m, i: F.struct((is_json_object_text(m) & ~F.coalesce(F.get(texts, i), F.lit(False))).alias("is_object"),
+                              F.from_json(m, schema).alias("msg"),
+                              *([F.json_object_keys(m).alias("keys")] if with_keys else [])))
     out = (feed.select(*keep, F.posexplode(parsed).alias("_pos", "_m"))
            .select(*keep, (F.col("_pos") + 1).alias("pos"),
-                   F.col("_m.is_object").alias("is_object"), F.col("_m.msg").alias("msg")))
+                   F.col("_m.is_object").alias("is_object"), F.col("_m.msg").alias("msg"),
+                   *([F.col("_m.keys").alias("keys")] if with_keys else [])))
     if objects_only:
         out = out.where(F.col("is_object"))
     return out
@@ -78,13 +64,15 @@ def project_fields(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
 
 def flatten_variants(df: DataFrame, spec: dict[str, Sequence[tuple[str, Column]]],
                      defaults: dict[str, Column] | None = None,
-                     keep: Sequence[str] = ()) -> DataFrame:
+                     keep: Sequence[str] = (), keys: str | None = None) -> DataFrame:
     """Flatten a tagged union of nullable wrapper structs.
 
     ``spec`` maps each output column to ``(wrapper, value)`` pairs, where
     ``wrapper`` names a struct column. The first *present* wrapper wins even
     when its value is NULL, which a ``coalesce`` would get wrong. Without a
-    present wrapper the column takes ``defaults[column]`` or NULL.
+    present wrapper the column takes ``defaults[column]`` or NULL. A wrapper
+    is present when it is not NULL or, with ``keys``, when that array column
+    names it, even if it holds NULL.
     """
     defaults = defaults or {}
     cols = []
@@ -92,6 +80,8 @@ def flatten_variants(df: DataFrame, spec: dict[str, Sequence[tuple[str, Column]]
         expr = None
         for wrapper, value in options:
             present = F.col(wrapper).isNotNull()
+            if keys:
+                present = present | F.array_contains(F.col(keys), wrapper.rpartition(".")[2])
             expr = F.when(present, value) if expr is None else expr.when(present, value)
         fallback = defaults.get(name, F.lit(None).cast("string"))
         expr = fallback if expr is None else expr.otherwise(fallback)

@@ -20,7 +20,7 @@ from signalbox.functions.scalars import (
     composite_key, epoch_ms_to_timestamp, fill_default, parse_date, swap_schedule_type,
 )
 from signalbox.operators.keyed import latest_by_key
-from signalbox.operators.lookup import lookup_join, role_join, sized_broadcast
+from signalbox.operators.lookup import lookup_join, role_join
 from signalbox.operators.messages import route_messages, unnest_messages
 from signalbox.operators.temporal import temporal_join, temporal_left_join
 from signalbox.sinks.tables import apply_retention
@@ -144,8 +144,7 @@ def refresh_activations(current_at: DataFrame, changed_tocs: DataFrame, at: date
     whose operator id is not among them give nothing; earlier versions and
     events already written are left as they are.
     """
-    renamed = sized_broadcast(changed_tocs.select(F.col("toc_id").alias("_toc_id"),
-                                                  F.col("company_name").alias("_new_toc")))
+    renamed = changed_tocs.select(F.col("toc_id").alias("_toc_id"), F.col("company_name").alias("_new_toc"))
     return (current_at.join(renamed, F.col("toc_id") == F.col("_toc_id"), "inner")
             .withColumn("toc", F.col("_new_toc"))
             .withColumn("rowtime", F.lit(at).cast("timestamp"))

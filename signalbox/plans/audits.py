@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalbox import codes
-from signalbox.functions.scalars import json_elements
-from signalbox.operators.lookup import sized_broadcast
+from signalbox.functions.scalars import decimal_number, json_elements
 from signalbox.operators.messages import unnest_messages
 from signalbox.schemas import MOVEMENT_MESSAGE
 from signalbox.sources.logs import end_offsets, start_offsets
@@ -47,7 +46,7 @@ def location_rejects(location_rows: DataFrame) -> DataFrame:
     last_line = (location_rows.where(F.col("tiploc") != "")
                  .groupBy(F.col("tiploc").alias("_t")).agg(F.max("line_no").alias("_last")))
     rows = location_rows.join(last_line, F.col("tiploc") == F.col("_t"), "left")
-    bad = (F.col("latitude").try_cast("double").isNull() | F.col("longitude").try_cast("double").isNull())
+    bad = decimal_number("latitude").isNull() | decimal_number("longitude").isNull()
     reason = (F.when(F.col("tiploc").isNull() | (F.col("tiploc") == ""), "blank_tiploc")
               .when(F.col("line_no") < F.col("_last"), "superseded")
               .when(bad, "bad_coordinates"))
@@ -65,8 +64,8 @@ def offshore_locations(located: DataFrame, land_cells: DataFrame, cells_per_degr
     lat, lon = F.col("lat_lon.lat"), F.col("lat_lon.lon")
     pts = located.where(lat.isNotNull() & lon.isNotNull()).select(
         "*", F.floor(lat * cells_per_degree).alias("_lat_cell"), F.floor(lon * cells_per_degree).alias("_lon_cell"))
-    land = sized_broadcast(land_cells.select(F.col("lat_cell").cast("long").alias("_lat_cell"),
-                                             F.col("lon_cell").cast("long").alias("_lon_cell")))
+    land = land_cells.select(F.col("lat_cell").cast("long").alias("_lat_cell"),
+                             F.col("lon_cell").cast("long").alias("_lon_cell"))
     sea = pts.join(land, ["_lat_cell", "_lon_cell"], "left_anti")
     name = F.when(F.col("name") == "", F.lit("*")).otherwise(F.col("name"))
     return sea.select("tiploc", name.alias("name"), "description", "location_id", "stanox", "crs", "nlc",

@@ -50,10 +50,10 @@ def describer_spec(fix_typos: bool = False) -> dict:
 
 def describer_messages(feed: DataFrame, fix_typos: bool = False) -> DataFrame:
     """Flattened signalling messages with their log position (partition, offset, pos, rowtime)."""
-    msgs = unnest_messages(feed, SIGNAL_MESSAGE, keep=("partition", "offset", "rowtime"))
+    msgs = unnest_messages(feed, SIGNAL_MESSAGE, keep=("partition", "offset", "rowtime"), with_keys=True)
     return flatten_variants(msgs, describer_spec(fix_typos),
                             defaults={"msg_type": F.lit(codes.UNKNOWN_SIGNAL_MESSAGE)},
-                            keep=("partition", "offset", "pos", "rowtime"))
+                            keep=("partition", "offset", "pos", "rowtime"), keys="keys")
 
 
 def train_describers(feed: DataFrame, fix_typos: bool = False) -> DataFrame:

@@ -13,11 +13,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from signalbox import codes
 from signalbox.functions.scalars import (
-    composite_key, decode_codes, fill_default, geo_point, pad_code, payload_text, route_endpoints,
+    composite_key, decode_codes, fill_default, geo_point, json_object, pad_code, payload_text,
+    route_endpoints,
 )
 from signalbox.operators.conform import conform
 from signalbox.operators.keyed import collect_by_key, first_by_key, latest_by_key
-from signalbox.operators.messages import spread_for_parsing
 from signalbox.operators.temporal import next_in_key
 from signalbox.schemas import (
     CANCELLATION_REASON_COLUMNS, LOCATIONS_COLUMNS, SCHEDULE_COLUMNS, TIMETABLE_LINE, TIPLOC_COLUMNS,
@@ -106,10 +106,9 @@ def timetable_records(lines: DataFrame) -> DataFrame:
     Adds ``readable`` (valid UTF-8 holding one JSON object), ``kind`` (its
     first top-level key) and ``record`` (the schedule and TIPLOC parts).
     """
-    lines = spread_for_parsing(lines)
     text = payload_text(F.col("val"))
     utf8 = F.is_valid_utf8(text)
-    keys = F.when(utf8, F.json_object_keys(text))
+    keys = F.when(utf8, F.json_object_keys(json_object(text)))
     readable = F.coalesce(utf8 & keys.isNotNull(), F.lit(False))
     return lines.select(
         "*",

@@ -117,9 +117,12 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", sample_r
 
     def project(batches):
         for batch in batches:
-            found = [lookup.value[np.array(g, np.int64)] for g in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([np.sort(f[f >= 0]) for f in found], pa.list_(pa.int32())), batch.column(1)], ["x", "label"])
+            held = batch.column(0)
+            place = lookup.value[held.flatten().to_numpy()]
+            ends = np.append(0, np.cumsum(held.value_lengths().to_numpy()))
+            kept = np.append(0, np.cumsum(place >= 0))[ends]  # selected n-grams up to the end of each row
+            rows = pa.ListArray.from_arrays(pa.array(kept, pa.int32()), pa.array(place[place >= 0]))
+            yield pa.RecordBatch.from_arrays([rows, batch.column(1)], ["x", "label"])
 
     rows = sample.select("grams", "label").mapInArrow(project, "x array<int>, label int").toArrow()
     x = [np.array(r, np.int64) for r in rows.column("x").to_pylist()]

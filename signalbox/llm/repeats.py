@@ -81,7 +81,8 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         low, at = np.where(other, low[step:], low[:n]), np.where(other, at[step:], at[:n])
         size += step
     first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
-    return hashes[at[first]].view(np.int64), first, np.append(first[1:], len(at)) - 1
+    # Smallest hashes crowd at the low end; mixing again spreads them over the bit table.
+    return _mixed(hashes[at[first]]).view(np.int64), first, np.append(first[1:], len(at)) - 1
 
 
 def _address(text: bytes) -> bytes:

@@ -245,8 +245,9 @@ def repeated_spans(docs: DataFrame, text_col: str = "text", crowd: int = CROWDED
 
     places = contexts.select("text_id", "start", "strings", "context_id")
     whole = places.groupBy("context_id").agg(F.count("*").alias("n"), F.max("strings").alias("strings")).where("n > 1")
-    ranges = whole.select("context_id", F.lit(0).cast("long").alias("first"), (F.col("strings") - 1).alias("last")).union(
-        partly.join(whole, "context_id", "left_anti"))
+    # Read back from files, so that adaptive execution can split the join on a very common context.
+    ranges = stored(whole.select("context_id", F.lit(0).cast("long").alias("first"), (F.col("strings") - 1).alias("last")).union(
+        partly.join(whole, "context_id", "left_anti")), "repeat-ranges")
     return (places.drop("strings").distinct().join(ranges, "context_id")
             .groupBy("text_id").agg(F.collect_list(F.struct(
                 (F.col("start") + F.col("first")).alias("from"), (F.col("start") + F.col("last") + LENGTH).alias("to"))).alias("spans")))

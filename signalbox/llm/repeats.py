@@ -240,8 +240,10 @@ def repeated_spans(docs: DataFrame, text_col: str = "text", crowd: int = CROWDED
     compared = stored(given.repartition("piece").sortWithinPartitions("piece").mapInArrow(
         partial(_compare, crowd=crowd), RUNS), "repeat-runs")
     crowded = compared.where("crowded_piece is not null").select(F.col("crowded_piece").alias("piece"))
+    # A crowded piece takes ``crowd`` different contexts of LENGTH bytes or more: by default, 8 bytes to
+    # broadcast for every 8 MB of text. The contexts then need no second shuffle.
     partly = compared.where("crowded_piece is null").select("context_id", "first", "last").union(
-        _compare_crowded(given.join(crowded, "piece", "left_semi")))
+        _compare_crowded(given.join(F.broadcast(crowded), "piece", "left_semi")))
 
     places = contexts.select("text_id", "start", "strings", "context_id")
     whole = places.groupBy("context_id").agg(F.count("*").alias("n"), F.max("strings").alias("strings")).where("n > 1")

@@ -9,7 +9,7 @@ from signalbox import codes
 from signalbox.functions.scalars import decimal_number, json_elements
 from signalbox.operators.messages import unnest_messages
 from signalbox.schemas import MOVEMENT_MESSAGE
-from signalbox.sources.logs import end_offsets, start_offsets
+from signalbox.sources.logs import offset_ranges
 
 
 def feed_rejects(feed: DataFrame) -> DataFrame:
@@ -80,9 +80,8 @@ def consumer_lag(commits: DataFrame, logs: dict[str, DataFrame]) -> DataFrame:
     """
     bounds = None
     for topic, log in logs.items():
-        b = (end_offsets(log).join(start_offsets(log), "partition")
-             .select(F.lit(topic).alias("_topic"), F.col("partition").alias("_partition"),
-                     F.col("start_offset").alias("low"), F.col("end_offset").alias("high")))
+        b = offset_ranges(log).select(F.lit(topic).alias("_topic"), F.col("partition").alias("_partition"),
+                                      F.col("start_offset").alias("low"), F.col("end_offset").alias("high"))
         bounds = b if bounds is None else bounds.unionByName(b)
     joined = commits.join(bounds, (F.col("topic") == F.col("_topic")) & (F.col("partition") == F.col("_partition")),
                           "left")

@@ -45,9 +45,9 @@ def end_offsets(log: DataFrame) -> DataFrame:
     return log.groupBy("partition").agg((F.max("offset") + 1).alias("end_offset"))
 
 
-def start_offsets(log: DataFrame) -> DataFrame:
-    """Smallest offset per partition."""
-    return log.groupBy("partition").agg(F.min("offset").alias("start_offset"))
+def offset_ranges(log: DataFrame) -> DataFrame:
+    """Smallest offset, and greatest offset plus one, per partition, in one pass over the log."""
+    return log.groupBy("partition").agg(F.min("offset").alias("start_offset"), (F.max("offset") + 1).alias("end_offset"))
 
 
 def scan_to_offsets(log: DataFrame, ends: DataFrame) -> DataFrame:

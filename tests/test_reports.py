@@ -1,10 +1,11 @@
-"""Approximate reports within their stated error, and table loads that a rerun leaves unchanged."""
+"""Approximate reports within their stated error, table loads that a rerun leaves unchanged, and consumer lag by hand."""
 
 import math
 from collections import defaultdict
 
 from signalbox import jobs
 from signalbox.functions.scalars import utc_day
+from signalbox.plans.audits import consumer_lag
 
 
 def test_delay_quantiles_follow_the_rank_rule(spark, data_dir):
@@ -56,3 +57,13 @@ def test_table_loads_rerun_to_the_same_rows(spark, data_dir, scratch):
     replay = {r[0]: r[1] for r in jobs.write_event_tables(spark, base, f"{scratch}/events").collect()}
     assert events == replay == {k: first[k] for k in ("train_movements", "train_cancellations",
                                                       "train_reinstatements")}
+
+
+def test_consumer_lag_by_hand(spark):
+    log = spark.createDataFrame([(0, 5), (0, 9), (0, 7), (1, 0), (1, 0)], "partition int, offset long")
+    commits = spark.createDataFrame(
+        [("valid", "feed", 0, 8), ("none", "feed", 0, None), ("invalid", "feed", 0, -1001), ("done", "feed", 1, 1),
+         ("no records", "feed", 2, 3), ("other log", "signals", 0, 8)],
+        "consumer_group string, topic string, partition int, committed long")
+    found = {r.consumer_group: r.lag for r in consumer_lag(commits, {"feed": log}).collect()}
+    assert found == {"valid": 2, "none": 5, "invalid": 5, "done": 0, "no records": None, "other log": None}

@@ -1,201 +1,5 @@
-WITH mv AS (
-WITH env AS (
-    SELECT "partition", "offset", rowtime,
-           CASE WHEN json_valid(text) AND left(ltrim(text), 1) = '[' THEN json_extract(text, '$[*]') END AS arr
-    FROM movement_feed
-),
-msgs AS (
-    SELECT "partition", "offset", rowtime, pos, arr[pos] AS m
-    FROM env, LATERAL (SELECT unnest(generate_series(1, len(env.arr))) AS pos)
-    WHERE json_type(arr[pos]) = 'OBJECT'
-),
-located AS (
-    SELECT tiploc, name, description, location_id, crs, nlc,
-           CASE WHEN stanox IS NULL THEN NULL ELSE lpad(stanox, 5, '0') END AS stanox,
-           {'lat': TRY_CAST(latitude AS DOUBLE), 'lon': TRY_CAST(longitude AS DOUBLE)} AS lat_lon,
-           notes, isOffNetwork AS is_off_network, timingPointType AS timing_point_type, line_no
-    FROM (SELECT *, row_number() OVER (PARTITION BY tiploc ORDER BY line_no DESC) AS rn
-          FROM location_rows WHERE tiploc <> '')
-    WHERE rn = 1
-),
-by_stanox AS (
-    SELECT stanox, arg_min(description, line_no) AS description, arg_min(lat_lon, line_no) AS lat_lon
-    FROM located WHERE stanox <> '00000' GROUP BY stanox
-),
-tocs AS (
-    SELECT toc_id, arg_max(company_name, line_no) AS company_name FROM operator_rows GROUP BY toc_id
-),
-tl AS (
-    SELECT landed_at, line_no, try(decode(val)) AS s
-    FROM timetable_lines WHERE source_file = 'cif/full/toc-full.json.gz'
-),
-recs AS (
-    SELECT landed_at, line_no, s, json_extract(s, '$.JsonScheduleV1.schedule_segment.schedule_location') AS stops
-    FROM tl
-    WHERE s IS NOT NULL AND json_valid(s) AND json_type(s) = 'OBJECT'
-      AND json_type(json_extract(s, '$.JsonScheduleV1')) = 'OBJECT'
-      AND json_extract_string(s, '$.JsonScheduleV1.CIF_stp_indicator') IS NOT NULL AND json_extract_string(s, '$.JsonScheduleV1.CIF_stp_indicator') <> 'C'
-),
-versions AS (
-    SELECT DISTINCT
-        concat_ws('/', coalesce(json_extract_string(s, '$.JsonScheduleV1.CIF_train_uid'), ''), coalesce(json_extract_string(s, '$.JsonScheduleV1.schedule_start_date'), ''),
-                  coalesce(json_extract_string(s, '$.JsonScheduleV1.CIF_stp_indicator'), '')) AS schedule_key,
-        CASE json_extract_string(s, '$.JsonScheduleV1.train_status') WHEN 'B' THEN 'Bus (Permanent)' WHEN 'F' THEN 'Freight (Permanent - WTT)' WHEN 'P' THEN 'Passenger & Parcels (Permanent - WTT)' WHEN 'S' THEN 'Ship (Permanent)' WHEN 'T' THEN 'Trip (Permanent)' WHEN '1' THEN 'STP Passenger & Parcels' WHEN '2' THEN 'STP Freight' WHEN '3' THEN 'STP Trip' WHEN '4' THEN 'STP Ship' WHEN '5' THEN 'STP Bus' END AS train_status,
-        CASE json_extract_string(s, '$.JsonScheduleV1.schedule_segment.CIF_power_type') WHEN 'D' THEN 'Diesel' WHEN 'DEM' THEN 'Diesel Electric Multiple Unit' WHEN 'DMU' THEN 'Diesel Mechanical Multiple Unit' WHEN 'E' THEN 'Electric' WHEN 'ED' THEN 'Electro-Diesel' WHEN 'EML' THEN 'EMU plus D, E, ED locomotive' WHEN 'EMU' THEN 'Electric Multiple Unit' WHEN 'HST' THEN 'High Speed Train' END AS power_type,
-        CASE json_extract_string(s, '$.JsonScheduleV1.schedule_segment.CIF_train_class') WHEN 'B' THEN 'First and standard' WHEN '' THEN 'First and standard' WHEN 'S' THEN 'Standard only' END AS seating_classes,
-        CASE json_extract_string(s, '$.JsonScheduleV1.schedule_segment.CIF_reservations') WHEN 'A' THEN 'Reservations compulsory' WHEN 'E' THEN 'Reservations for bicycles essential' WHEN 'R' THEN 'Reservations recommended' WHEN 'S' THEN 'Reservations possible from any station' END AS reservations,
-        CASE json_extract_string(s, '$.JsonScheduleV1.schedule_segment.CIF_sleepers') WHEN 'B' THEN 'First and standard class' WHEN 'F' THEN 'First Class only' WHEN 'S' THEN 'Standard class only' END AS sleeping_accomodation,
-        CASE json_extract_string(s, '$.JsonScheduleV1.schedule_segment.CIF_train_category') WHEN 'OL' THEN 'Ordinary Passenger Trains: London Underground/Metro Service' WHEN 'OU' THEN 'Ordinary Passenger Trains: Unadvertised Ordinary Passenger' WHEN 'OO' THEN 'Ordinary Passenger Trains: Ordinary Passenger' WHEN 'OS' THEN 'Ordinary Passenger Trains: Staff Train' WHEN 'OW' THEN 'Ordinary Passenger Trains: Mixed' WHEN 'XC' THEN 'Express Passenger Trains: Channel Tunnel' WHEN 'XD' THEN 'Express Passenger Trains: Sleeper (Europe Night Services)' WHEN 'XI' THEN 'Express Passenger Trains: International' WHEN 'XR' THEN 'Express Passenger Trains: Motorail' WHEN 'XU' THEN 'Express Passenger Trains: Unadvertised Express' WHEN 'XX' THEN 'Express Passenger Trains: Express Passenger' WHEN 'XZ' THEN 'Express Passenger Trains: Sleeper (Domestic)' WHEN 'BR' THEN 'Buses & Ships: Bus – Replacement due to engineering work' WHEN 'BS' THEN 'Buses & Ships: Bus – WTT Service' WHEN 'SS' THEN 'Buses & Ships: Ship' WHEN 'EE' THEN 'Empty Coaching Stock Trains: Empty Coaching Stock (ECS)' WHEN 'EL' THEN 'Empty Coaching Stock Trains: ECS, London Underground/Metro Service' WHEN 'ES' THEN 'Empty Coaching Stock Trains: ECS & Staff' WHEN 'JJ' THEN 'Parcels and Postal Trains: Postal' WHEN 'PM' THEN 'Parcels and Postal Trains: Post Office Controlled Parcels' WHEN 'PP' THEN 'Parcels and Postal Trains: Parcels' WHEN 'PV' THEN 'Parcels and Postal Trains: Empty NPCCS' WHEN 'DD' THEN 'Departmental Trains: Departmental' WHEN 'DH' THEN 'Departmental Trains: Civil Engineer' WHEN 'DI' THEN 'Departmental Trains: Mechanical & Electrical Engineer' WHEN 'DQ' THEN 'Departmental Trains: Stores' WHEN 'DT' THEN 'Departmental Trains: Test' WHEN 'DY' THEN 'Departmental Trains: Signal & Telecommunications Engineer' WHEN 'ZB' THEN 'Light Locomotives: Locomotive & Brake Van' WHEN 'ZZ' THEN 'Light Locomotives: Light Locomotive' WHEN 'J2' THEN 'Railfreight Distribution: RfD Automotive (Components)' WHEN 'H2' THEN 'Railfreight Distribution: RfD Automotive (Vehicles)' WHEN 'J3' THEN 'Railfreight Distribution: RfD Edible Products (UK Contracts)' WHEN 'J4' THEN 'Railfreight Distribution: RfD Industrial Minerals (UK Contracts)' WHEN 'J5' THEN 'Railfreight Distribution: RfD Chemicals (UK Contracts)' WHEN 'J6' THEN 'Railfreight Distribution: RfD Building Materials (UK Contracts)' WHEN 'J8' THEN 'Railfreight Distribution: RfD General Merchandise (UK Contracts)' WHEN 'H8' THEN 'Railfreight Distribution: RfD European' WHEN 'J9' THEN 'Railfreight Distribution: RfD Freightliner (Contracts)' WHEN 'H9' THEN 'Railfreight Distribution: RfD Freightliner (Other)' WHEN 'A0' THEN 'Trainload Freight: Coal (Distributive)' WHEN 'E0' THEN 'Trainload Freight: Coal (Electricity) MGR' WHEN 'B0' THEN 'Trainload Freight: Coal (Other) and Nuclear' WHEN 'B1' THEN 'Trainload Freight: Metals' WHEN 'B4' THEN 'Trainload Freight: Aggregates' WHEN 'B5' THEN 'Trainload Freight: Domestic and Industrial Waste' WHEN 'B6' THEN 'Trainload Freight: Building Materials (TLF)' WHEN 'B7' THEN 'Trainload Freight: Petroleum Products' WHEN 'H0' THEN 'Railfreight Distribution (Channel Tunnel): RfD European Channel Tunnel (Mixed Business)' WHEN 'H1' THEN 'Railfreight Distribution (Channel Tunnel): RfD European Channel Tunnel Intermodal' WHEN 'H3' THEN 'Railfreight Distribution (Channel Tunnel): RfD European Channel Tunnel Automotive' WHEN 'H4' THEN 'Railfreight Distribution (Channel Tunnel): RfD European Channel Tunnel Contract Services' WHEN 'H5' THEN 'Railfreight Distribution (Channel Tunnel): RfD European Channel Tunnel Haulmark' WHEN 'H6' THEN 'Railfreight Distribution (Channel Tunnel): RfD European Channel Tunnel Joint Venture' END AS train_category,
-        json_extract_string(stops, '$[0].tiploc_code') AS origin_tiploc_code,
-        json_extract_string(stops, '$[0].public_departure') AS origin_public_departure_time,
-        json_extract_string(stops, '$[0].platform') AS origin_platform,
-        json_extract_string(stops, '$[#-1].tiploc_code') AS destination_tiploc_code,
-        json_extract_string(stops, '$[#-1].public_arrival') AS destination_public_arrival_time,
-        json_extract_string(stops, '$[#-1].platform') AS destination_platform,
-        CAST(CASE WHEN json_type(stops) = 'ARRAY' THEN json_array_length(stops) END AS INTEGER) AS num_stops,
-        landed_at AS version_time, line_no
-    FROM recs
-),
-act AS (
-    SELECT "partition", "offset", pos, rowtime,
-        coalesce(json_extract_string(m, '$.body.train_id'), 'No ID') AS train_id,
-        concat_ws('/', coalesce(json_extract_string(m, '$.body.train_uid'), ''), coalesce(json_extract_string(m, '$.body.schedule_start_date'), ''),
-                  coalesce(CASE json_extract_string(m, '$.body.schedule_type') WHEN 'O' THEN 'P' WHEN 'P' THEN 'O' ELSE json_extract_string(m, '$.body.schedule_type') END, '')) AS schedule_key,
-        timezone('UTC', epoch_ms(TRY_CAST(json_extract_string(m, '$.header.msg_queue_timestamp') AS BIGINT))) AS msg_queue_timestamp,
-        json_extract_string(m, '$.header.msg_type') AS msg_type,
-        json_extract_string(m, '$.header.original_data_source') AS original_data_source,
-        json_extract_string(m, '$.header.source_system_id') AS source_system_id,
-        json_extract_string(m, '$.body.schedule_source') AS schedule_source,
-        TRY_CAST(try_strptime(json_extract_string(m, '$.body.tp_origin_timestamp'), '%Y-%m-%d') AS DATE) AS tp_origin_timestamp,
-        CASE json_extract_string(m, '$.body.schedule_source') WHEN 'O' THEN 'P' WHEN 'P' THEN 'O' ELSE json_extract_string(m, '$.body.schedule_source') END AS schedule_type,
-        timezone('UTC', epoch_ms(TRY_CAST(json_extract_string(m, '$.body.creation_timestamp') AS BIGINT))) AS creation_timestamp,
-        timezone('UTC', epoch_ms(TRY_CAST(json_extract_string(m, '$.body.origin_dep_timestamp') AS BIGINT))) AS origin_dep_timestamp,
-        json_extract_string(m, '$.body.toc_id') AS toc_id,
-        json_extract_string(m, '$.body.d1266_record_number') AS d1266_record_number,
-        json_extract_string(m, '$.body.train_service_code') AS train_service_code,
-        json_extract_string(m, '$.body.sched_origin_stanox') AS sched_origin_stanox,
-        json_extract_string(m, '$.body.train_uid') AS train_uid,
-        json_extract_string(m, '$.body.train_call_mode') AS train_call_mode,
-        TRY_CAST(try_strptime(json_extract_string(m, '$.body.schedule_start_date'), '%Y-%m-%d') AS DATE) AS schedule_start_date,
-        json_extract_string(m, '$.body.tp_origin_stanox') AS tp_origin_stanox,
-        json_extract_string(m, '$.body.schedule_wtt_id') AS schedule_wtt_id,
-        json_extract_string(m, '$.body.train_call_type') AS train_call_type,
-        TRY_CAST(try_strptime(json_extract_string(m, '$.body.schedule_end_date'), '%Y-%m-%d') AS DATE) AS schedule_end_date
-    FROM msgs WHERE json_extract_string(m, '$.header.msg_type') = '0001'
-),
-last_versions AS (
-    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY schedule_key, version_time ORDER BY line_no DESC) AS rn
-                   FROM versions) WHERE rn = 1
-),
-history AS (
-    SELECT a.train_id, a.schedule_key, a.msg_queue_timestamp, a.msg_type, a.original_data_source,
-           a.source_system_id, a.schedule_source, a.tp_origin_timestamp, a.schedule_type,
-           a.creation_timestamp, a.origin_dep_timestamp, a.toc_id,
-           coalesce(t.company_name, 'Unknown TOC_ID') AS toc,
-           a.d1266_record_number, a.train_service_code, a.sched_origin_stanox, a.train_uid, a.train_call_mode,
-           a.schedule_start_date, a.tp_origin_stanox, a.schedule_wtt_id, a.train_call_type, a.schedule_end_date,
-           l.description AS sched_origin_desc, l.lat_lon AS lat_lon,
-           v.num_stops AS schedule_num_stops, v.train_status, v.power_type, v.seating_classes, v.reservations,
-           v.sleeping_accomodation, v.train_category, v.origin_tiploc_code,
-           lo.description AS origin_description, lo.lat_lon AS origin_lat_lon,
-           v.origin_public_departure_time, v.origin_platform, v.destination_tiploc_code,
-           ld.description AS destination_description, ld.lat_lon AS destination_lat_lon,
-           v.destination_public_arrival_time, v.destination_platform,
-           a.rowtime, a."partition", a."offset", a.pos
-    FROM act a
-    ASOF JOIN last_versions v ON a.schedule_key = v.schedule_key AND a.rowtime >= v.version_time
-    LEFT JOIN by_stanox l ON a.sched_origin_stanox = l.stanox
-    LEFT JOIN located lo ON v.origin_tiploc_code = lo.tiploc
-    LEFT JOIN located ld ON v.destination_tiploc_code = ld.tiploc
-    LEFT JOIN tocs t ON a.toc_id = t.toc_id
-),
-last_history AS (
-    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY train_id, rowtime
-                                                ORDER BY "partition" DESC, "offset" DESC, pos DESC) AS rn
-                   FROM history) WHERE rn = 1
-),
-ev AS (
-    SELECT msgs.*, json_extract_string(m, '$.body.train_id') AS ev_train_id, json_extract_string(m, '$.body.loc_stanox') AS ev_loc_stanox
-    FROM msgs WHERE json_extract_string(m, '$.header.msg_type') IN ('0002', '0003', '0005')
-),
-enriched AS (
-    SELECT e.m, e.rowtime AS ev_rowtime, e."partition" AS ev_partition, e."offset" AS ev_offset, e.pos AS ev_pos,
-           pl.description AS place_description, pl.lat_lon AS place_lat_lon, h.*
-    FROM ev e
-    ASOF JOIN last_history h ON e.ev_train_id = h.train_id AND e.rowtime >= h.rowtime
-    LEFT JOIN by_stanox pl ON e.ev_loc_stanox = pl.stanox
-)
-SELECT
-    concat_ws('/', coalesce(json_extract_string(m, '$.body.train_id'), ''), coalesce(json_extract_string(m, '$.body.planned_event_type'), ''), coalesce(json_extract_string(m, '$.body.loc_stanox'), '')) AS msg_key,
-    timezone('UTC', epoch_ms(TRY_CAST(json_extract_string(m, '$.header.msg_queue_timestamp') AS BIGINT))) AS msg_queue_timestamp,
-    json_extract_string(m, '$.header.msg_type') AS msg_type,
-    json_extract_string(m, '$.header.original_data_source') AS original_data_source,
-    json_extract_string(m, '$.header.source_system_id') AS source_system_id,
-    timezone('UTC', epoch_ms(TRY_CAST(json_extract_string(m, '$.body.actual_timestamp') AS BIGINT))) AS actual_timestamp,
-    json_extract_string(m, '$.body.auto_expected') AS auto_expected,
-    json_extract_string(m, '$.body.correction_ind') AS correction_ind,
-    json_extract_string(m, '$.body.delay_monitoring_point') AS delay_monitoring_point,
-    json_extract_string(m, '$.body.direction_ind') AS direction_ind,
-    json_extract_string(m, '$.body.division_code') AS division_code,
-    json_extract_string(m, '$.body.event_source') AS event_source,
-    json_extract_string(m, '$.body.event_type') AS event_type,
-    timezone('UTC', epoch_ms(TRY_CAST(json_extract_string(m, '$.body.gbtt_timestamp') AS BIGINT))) AS gbtt_timestamp,
-    CASE json_extract_string(m, '$.body.variation_status') WHEN 'ON TIME' THEN 0 WHEN 'LATE' THEN 1 WHEN 'EARLY' THEN 0 END AS late_ind,
-    json_extract_string(m, '$.body.loc_stanox') AS loc_stanox,
-    place_description AS mvt_description,
-    place_lat_lon AS mvt_lat_lon,
-    json_extract_string(m, '$.body.next_report_run_time') AS next_report_run_time,
-    json_extract_string(m, '$.body.next_report_stanox') AS next_report_stanox,
-    json_extract_string(m, '$.body.offroute_ind') AS offroute_ind,
-    json_extract_string(m, '$.body.planned_event_type') AS planned_event_type,
-    timezone('UTC', epoch_ms(TRY_CAST(json_extract_string(m, '$.body.planned_timestamp') AS BIGINT))) AS planned_timestamp,
-    CASE WHEN length(json_extract_string(m, '$.body.platform')) > 0 THEN 'Platform ' || json_extract_string(m, '$.body.platform') ELSE '' END AS platform,
-    json_extract_string(m, '$.body.reporting_stanox') AS reporting_stanox,
-    json_extract_string(m, '$.body.route') AS route,
-    json_extract_string(m, '$.body.timetable_variation') AS timetable_variation,
-    json_extract_string(m, '$.body.toc_id') AS toc_id,
-    toc,
-    json_extract_string(m, '$.body.train_id') AS train_id,
-    json_extract_string(m, '$.body.train_service_code') AS train_service_code,
-    json_extract_string(m, '$.body.train_terminated') AS train_terminated,
-    json_extract_string(m, '$.body.variation_status') AS variation_status,
-    CASE json_extract_string(m, '$.body.variation_status') WHEN 'ON TIME' THEN 'ON TIME' WHEN 'LATE' THEN json_extract_string(m, '$.body.timetable_variation') || ' MINS LATE' WHEN 'EARLY' THEN json_extract_string(m, '$.body.timetable_variation') || ' MINS EARLY' END AS variation,
-    schedule_source,
-    tp_origin_timestamp,
-    schedule_type,
-    creation_timestamp,
-    origin_dep_timestamp,
-    d1266_record_number,
-    train_service_code AS train_service_code_02,
-    sched_origin_stanox,
-    train_uid,
-    train_call_mode,
-    tp_origin_stanox,
-    schedule_wtt_id,
-    train_call_type,
-    schedule_end_date,
-    coalesce(schedule_key, 'no_schedule_activation_found') AS schedule_key,
-    sched_origin_desc,
-    schedule_num_stops,
-    train_status,
-    power_type,
-    seating_classes,
-    reservations,
-    sleeping_accomodation,
-    train_category,
-    origin_tiploc_code,
-    origin_description,
-    origin_lat_lon,
-    origin_public_departure_time,
-    origin_platform,
-    destination_tiploc_code,
-    destination_description,
-    destination_lat_lon,
-    destination_public_arrival_time,
-    destination_platform
-FROM enriched WHERE json_extract_string(m, '$.header.msg_type') = '0003'
-)
+-- with: train_movements
 SELECT loc_stanox, any_value(mvt_description) AS mvt_description, count(*) AS movements,
        count(*) FILTER (WHERE late_ind = 1) AS late,
        avg(CASE WHEN variation_status = 'LATE' THEN TRY_CAST(timetable_variation AS INTEGER) END) AS mean_late_minutes
-FROM mv GROUP BY loc_stanox
+FROM train_movements GROUP BY loc_stanox

@@ -1,19 +1,4 @@
-WITH located AS (
-    SELECT tiploc, name, description, location_id, crs, nlc,
-           CASE WHEN stanox IS NULL THEN NULL ELSE lpad(stanox, 5, '0') END AS stanox,
-           {'lat': TRY_CAST(latitude AS DOUBLE), 'lon': TRY_CAST(longitude AS DOUBLE)} AS lat_lon,
-           notes, isOffNetwork AS is_off_network, timingPointType AS timing_point_type, line_no
-    FROM (SELECT *, row_number() OVER (PARTITION BY tiploc ORDER BY line_no DESC) AS rn
-          FROM location_rows WHERE tiploc <> '')
-    WHERE rn = 1
-),
-by_stanox AS (
-    SELECT stanox, arg_min(description, line_no) AS description, arg_min(lat_lon, line_no) AS lat_lon
-    FROM located WHERE stanox <> '00000' GROUP BY stanox
-),
-tocs AS (
-    SELECT toc_id, arg_max(company_name, line_no) AS company_name FROM operator_rows GROUP BY toc_id
-)
+-- with: located
 SELECT tiploc, name, description, location_id, crs, nlc, stanox, lat_lon, notes,
        is_off_network, timing_point_type
 FROM located

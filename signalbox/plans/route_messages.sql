@@ -1,13 +1,4 @@
-WITH env AS (
-    SELECT "partition", "offset", rowtime,
-           CASE WHEN json_valid(text) AND left(ltrim(text), 1) = '[' THEN json_extract(text, '$[*]') END AS arr
-    FROM movement_feed
-),
-msgs AS (
-    SELECT "partition", "offset", rowtime, pos, arr[pos] AS m
-    FROM env, LATERAL (SELECT unnest(generate_series(1, len(env.arr))) AS pos)
-    WHERE json_type(arr[pos]) = 'OBJECT'
-)
+-- with: msgs
 SELECT json_extract_string(m, '$.header.msg_type') AS msg_type,
        CASE json_extract_string(m, '$.header.msg_type') WHEN '0001' THEN 'activation' WHEN '0002' THEN 'cancellation'
             WHEN '0003' THEN 'movement' WHEN '0005' THEN 'reinstatement' END AS route,

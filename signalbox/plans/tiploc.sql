@@ -1,8 +1,5 @@
-WITH tl AS (
-    SELECT landed_at, line_no, try(decode(val)) AS s
-    FROM timetable_lines WHERE source_file = 'cif/full/toc-full.json.gz'
-),
-recs AS (
+-- with: tl
+WITH recs AS (
     SELECT * FROM tl
     WHERE s IS NOT NULL AND json_valid(s) AND json_type(s) = 'OBJECT'
       AND json_type(json_extract(s, '$.TiplocV1')) = 'OBJECT'

@@ -9,8 +9,8 @@ dropped from state: each key keeps the versions newer than the watermark and
 the newest older one.
 
 Rows behind the watermark are discarded by Spark before the processor sees
-them (``numRowsDroppedByWatermark`` in the query progress); choose the delay
-above the feed's disorder.
+them. ``late_matches`` finds those facts by their log position and matches
+them against the stored history, so none is lost.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from signalbox.operators.messages import route_messages
+from signalbox.operators.temporal import temporal_left_join
 from signalbox.streaming.common import with_event_time
 
 VERSION_STATE = "t_us long, partition int, offset long, pos int, schedule_key string"
@@ -109,3 +110,21 @@ def stream_as_of_matches(tagged: DataFrame, delay: str) -> DataFrame:
     return matched.select("partition", "offset", "pos", F.timestamp_micros("t_us").alias("rowtime"), "train_id",
                           F.timestamp_micros("activation_t_us").alias("activation_rowtime"), "schedule_key",
                           "matched")
+
+
+def late_matches(messages: DataFrame, history: DataFrame, matches: DataFrame) -> DataFrame:
+    """Matches of the movement facts in ``messages`` that the stream's output ``matches`` lacks.
+
+    Run it over the log positions that the stream has finished with; the columns are those of
+    ``stream_as_of_matches``.
+    """
+    facts = (route_messages(messages, "0003")
+             .select("partition", "offset", F.col("pos").cast("int").alias("pos"), "rowtime",
+                     F.col("msg.body.train_id").alias("train_id"))
+             .join(matches.select("partition", "offset", "pos"), ["partition", "offset", "pos"], "left_anti"))
+    found = temporal_left_join(facts, history, "train_id", "rowtime", order=["partition", "offset", "pos"],
+                               payload=["schedule_key"], name="version")
+    return found.select("partition", "offset", "pos", "rowtime", "train_id",
+                        F.col("version.version_time").alias("activation_rowtime"),
+                        F.col("version.schedule_key").alias("schedule_key"),
+                        F.col("version").isNotNull().alias("matched"))

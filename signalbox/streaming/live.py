@@ -17,13 +17,15 @@ Holding a fact until the watermark passes it means an activation that
 arrives late (behind a later-stamped record) is still in the history when
 the fact is joined, so the tables equal the batch tables as long as no
 record arrives more than ``delay_seconds`` out of order. ``flush`` releases
-what is still held once the input is finished. Every write of batch ``k``
+what is still held, for a finished input or before a pause; batches that
+follow do not release those facts again. Every write of batch ``k``
 replaces partition ``k`` and reads only partitions below ``k`` of the
 state, so replaying a batch reproduces it exactly.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +38,7 @@ from signalbox.sinks.tables import write_append, write_upsert
 from signalbox.streaming.common import file_stream, read_batches, with_trigger
 
 EVENT_TABLES = ("train_movements", "train_cancellations", "train_reinstatements")
+# A flush after batch k is written as batch FLUSH_BATCH + k + 1.
 FLUSH_BATCH = 1 << 40
 
 
@@ -50,11 +53,17 @@ class LiveLookups:
 
 
 class LiveEnrichment:
-    """State folders and the per-batch step of the live enrichment stream."""
+    """State folders and the per-batch step of the live enrichment stream.
 
-    def __init__(self, spark: SparkSession, out_dir: str, lookups: LiveLookups,
+    ``lookups`` is a function that reads the lookup tables; it is called for each batch, so
+    a timetable that lands while the stream runs counts from the next batch on. Fixed
+    ``LiveLookups`` may be given where the tables do not change.
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str, lookups: LiveLookups | Callable[[], LiveLookups],
                  delay_seconds: int = 6 * 3600, fix_typos: bool = False):
-        self.spark, self.out, self.lookups = spark, out_dir.rstrip("/"), lookups
+        self.spark, self.out = spark, out_dir.rstrip("/")
+        self.read_lookups = lookups if callable(lookups) else lambda: lookups
         self.delay_seconds, self.fix_typos = delay_seconds, fix_typos
 
     def path(self, name: str) -> str:
@@ -66,17 +75,21 @@ class LiveEnrichment:
         progress = read_batches(self.spark, self.path("_progress"), batch_id - 1)
         if progress is None:
             return None
-        return progress.orderBy(F.col("batch_id").desc()).first()
+        return progress.where(F.col("batch_id") < FLUSH_BATCH).orderBy(F.col("batch_id").desc()).first()
 
-    def _held(self, last) -> DataFrame | None:
+    def _held(self, last, final: bool) -> DataFrame | None:
+        """Facts that batch ``last`` held back, unless a flush has released them since."""
         if last is None or last["held_back"] == 0:
             return None
+        flush = FLUSH_BATCH + last["batch_id"] + 1
+        if not final and not self.progress().where(F.col("batch_id") == flush).isEmpty():
+            return None
         pending = read_batches(self.spark, self.path("_pending"))
         return pending.where(F.col("batch_id") == last["batch_id"]).drop("batch_id")
 
     # step ------------------------------------------------------------------------
     def process(self, feed_batch: DataFrame, batch_id: int, final: bool = False) -> None:
-        lk = self.lookups
+        lk = self.read_lookups()
         messages = act.feed_messages(feed_batch).persist()
         try:
             activations = act.activation_history(
@@ -86,7 +99,7 @@ class LiveEnrichment:
 
             new_events = events.event_messages(messages)
             last = self._last_progress(batch_id)
-            held = self._held(last)
+            held = self._held(last, final)
             pending = new_events if held is None else held.unionByName(new_events)
             pending = pending.persist()
 
@@ -103,6 +116,8 @@ class LiveEnrichment:
             stored = read_batches(self.spark, self.path("train_activations"), batch_id)
             # Before the first activation lands the history is empty: this batch's (empty) versions.
             history = activations if stored is None else stored.drop("batch_id")
+            # Only versions of trains that this batch releases go through the version window.
+            history = history.join(ready.select("train_id").distinct(), "train_id", "left_semi")
             enriched = events.enriched_events(ready, history, lk.by_stanox).persist()
             write_append(events.movement_rows(enriched), self.path("train_movements"), batch_id=batch_id)
             write_append(events.cancellation_rows(enriched, lk.reasons), self.path("train_cancellations"),
@@ -122,9 +137,14 @@ class LiveEnrichment:
             messages.unpersist()
 
     def flush(self) -> None:
-        """Release every fact still held, once the input is finished."""
+        """Release every fact still held, once the input is finished or before a pause.
+
+        A flush that fails must be repeated before the stream goes on; repeating one
+        replaces what it wrote.
+        """
         empty = self.spark.createDataFrame([], "partition int, offset long, rowtime timestamp, text string")
-        self.process(empty, FLUSH_BATCH, final=True)
+        last = self._last_progress(FLUSH_BATCH)
+        self.process(empty, FLUSH_BATCH + (0 if last is None else last["batch_id"] + 1), final=True)
 
     def table(self, name: str) -> DataFrame | None:
         """A finished table (without the batch column); None while it has received no rows."""

@@ -9,6 +9,7 @@ from signalbox.plans.describers import train_describers
 from signalbox.sinks.tables import write_append
 from signalbox.streaming.common import run_to_end
 from signalbox.streaming.describers import start_describer_stream
+from signalbox.streaming.event_time import late_matches
 from signalbox.streaming.live import LiveEnrichment, LiveLookups, start_live_enrichment
 from signalbox.streaming.schedule import current_schedule, schedule_upsert_step, start_schedule_stream
 from signalbox.streaming.windows import current_late_counts, start_late_movements_hourly
@@ -103,6 +104,50 @@ def test_live_stream_equals_batch_with_an_activation_arriving_late(spark, scratc
     assert job.progress().where("held_back > 0").count() > 0
 
 
+def test_live_stream_resumes_after_a_flush_and_sees_a_new_timetable(spark, scratch):
+    # Made-up feed: T1 runs from the start; the schedule of T2 lands before the second batch only.
+    first = _world(spark)
+    line = {"JsonScheduleV1": {"CIF_train_uid": "B00002", "schedule_start_date": "2026-11-02",
+                               "CIF_stp_indicator": "P", "train_status": "P"}}
+    newer = spark.createDataFrame([("cif/full/toc-full.json.gz", 2, T0 + dt.timedelta(minutes=15),
+                                    bytearray(json.dumps(line).encode()))],
+                                  "source_file string, line_no long, landed_at timestamp, val binary")
+    landed = [first.schedule_versions]
+
+    def read_lookups():
+        return LiveLookups(landed[-1], first.locations, first.by_stanox, first.toc_codes, first.reasons)
+
+    other = _activation("T2")
+    other["body"]["train_uid"] = "B00002"
+    batches = [[(0, 0, T0, json.dumps([_activation("T1")])),
+                (0, 1, T0 + dt.timedelta(minutes=10), json.dumps([_movement("T1", 10)]))],
+               [(0, 2, T0 + dt.timedelta(minutes=20), json.dumps([other])),
+                (0, 3, T0 + dt.timedelta(minutes=30), json.dumps([_movement("T1", 30), _movement("T2", 30)]))]]
+    job = LiveEnrichment(spark, f"{scratch}/tables", read_lookups, delay_seconds=3600)
+    job.process(spark.createDataFrame(batches[0], ENVELOPE), 0)
+    job.flush()
+    landed.append(first.schedule_versions.unionByName(lookups.schedule_versions(newer)))
+    job.process(spark.createDataFrame(batches[1], ENVELOPE), 1)
+    job.flush()
+    job.flush()
+    moves = job.table("train_movements").select("train_id", "actual_timestamp").collect()
+    assert sorted((r["train_id"], r["actual_timestamp"].minute) for r in moves) == [("T1", 10), ("T1", 30), ("T2", 30)]
+
+
+def test_facts_behind_the_watermark_are_matched_from_the_history(spark):
+    # Made-up movements; the stream's output has the first one only.
+    rows = [(0, 1, T0 + dt.timedelta(minutes=5), json.dumps([_movement("T1", 5)])),
+            (0, 2, T0 + dt.timedelta(minutes=1), json.dumps([_movement("T1", 1), _movement(None, 1)]))]
+    messages = act.feed_messages(spark.createDataFrame(rows, ENVELOPE))
+    history = spark.createDataFrame(
+        [("T1", "old", T0, 0, 0, 1), ("T1", "new", T0 + dt.timedelta(minutes=3), 0, 0, 2)],
+        "train_id string, schedule_key string, rowtime timestamp, partition int, offset long, pos int")
+    done = messages.where("offset = 1").select("partition", "offset", "pos")
+    found = late_matches(messages, history, done).orderBy("pos").collect()
+    assert [(r["offset"], r["pos"], r["train_id"], r["schedule_key"], r["matched"]) for r in found] == \
+        [(2, 1, "T1", "old", True), (2, 2, None, None, False)]
+
+
 def test_schedule_stream_replay_adds_nothing(spark, scratch):
     lines = [{"JsonScheduleV1": {"CIF_train_uid": f"U{i}", "schedule_start_date": "2026-11-02",
                                  "CIF_stp_indicator": "P", "train_status": "P"}} for i in range(4)]

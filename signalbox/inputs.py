@@ -3,6 +3,10 @@
 ``RailInputs`` reads the raw inputs from one folder of Parquet tables
 (``<base>/<name>.parquet``) and builds each derived frame once per job, so
 a job that needs the activation history for three outputs plans it once.
+
+Point-in-time joins read their versions more than once. The version tables
+are therefore written to the shared working folder first and read back, so
+the feed and the timetable are not parsed again for each read.
 """
 
 from __future__ import annotations
@@ -13,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalbox.plans import activations as act
 from signalbox.plans import describers, events, lookups
+from signalbox.session import new_run_dir
+from signalbox.sinks.tables import write_table
 
 RAW_TABLES = ("movement_feed", "signal_feed", "timetable_lines", "location_rows", "operator_rows",
               "reason_rows", "consumer_offsets", "land_cells")
@@ -27,6 +33,12 @@ class RailInputs:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.base}/{name}.parquet")
 
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written to the shared working folder and read back."""
+        path = new_run_dir(self.spark, name)
+        write_table(df, path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     # raw inputs
     @cached_property
     def movement_feed(self) -> DataFrame:
@@ -77,6 +89,10 @@ class RailInputs:
     def schedule_versions(self) -> DataFrame:
         return lookups.schedule_versions(self.timetable_lines)
 
+    @cached_property
+    def stored_versions(self) -> DataFrame:
+        return self.stored(self.schedule_versions, "schedule-versions")
+
     # feeds
     @cached_property
     def messages(self) -> DataFrame:
@@ -88,12 +104,16 @@ class RailInputs:
 
     @cached_property
     def history(self) -> DataFrame:
-        return act.activation_history(self.activation_messages, self.schedule_versions, self.locations,
+        return act.activation_history(self.activation_messages, self.stored_versions, self.locations,
                                       self.by_stanox, self.toc_codes)
 
+    @cached_property
+    def stored_history(self) -> DataFrame:
+        return self.stored(self.history, "activation-history")
+
     @cached_property
     def enriched_events(self) -> DataFrame:
-        return events.enriched_events(self.messages, self.history, self.by_stanox)
+        return events.enriched_events(self.messages, self.stored_history, self.by_stanox)
 
     @cached_property
     def movements_with_position(self) -> DataFrame:

@@ -129,7 +129,7 @@ def activations_as_of(spark: SparkSession, base: str) -> DataFrame:
 
 def activation_schedule_asof(spark: SparkSession, base: str) -> DataFrame:
     inputs = RailInputs(spark, base)
-    matched = act.activation_schedule_match(inputs.activation_messages, inputs.schedule_versions, how="left")
+    matched = act.activation_schedule_match(inputs.activation_messages, inputs.stored_versions, how="left")
     return matched.select(
         "partition", "offset", "pos", "rowtime", F.col("body_train_id").alias("train_id"), "schedule_key",
         F.col("sch.version_time").alias("version_time"), F.col("sch.line_no").alias("line_no"),
@@ -137,7 +137,7 @@ def activation_schedule_asof(spark: SparkSession, base: str) -> DataFrame:
 
 
 def activation_retention(spark: SparkSession, base: str) -> DataFrame:
-    kept = act.activation_retention(RailInputs(spark, base).history, RETENTION_AS_OF, ACTIVATION_RETENTION_DAYS)
+    kept = act.activation_retention(RailInputs(spark, base).stored_history, RETENTION_AS_OF, ACTIVATION_RETENTION_DAYS)
     path = new_run_dir(spark, "activation-retention")
     write_table(kept, path)
     return spark.read.parquet(path).select(*ACTIVATION_COLUMNS, "rowtime")
@@ -171,7 +171,7 @@ def movement_board(spark: SparkSession, base: str) -> DataFrame:
 def _movement_matches(inputs: RailInputs, ttl_seconds: int | None, how: str) -> DataFrame:
     moves = inputs.messages.where(F.col("msg.header.msg_type") == "0003") \
         .withColumn("train_id", F.col("msg.body.train_id"))
-    return attach_activation(moves, inputs.history, how=how, ttl_seconds=ttl_seconds)
+    return attach_activation(moves, inputs.stored_history, how=how, ttl_seconds=ttl_seconds)
 
 
 def movement_activation_asof(spark: SparkSession, base: str) -> DataFrame:
@@ -191,12 +191,16 @@ def movements_ttl_join(spark: SparkSession, base: str) -> DataFrame:
 
 def unmatched_movements(spark: SparkSession, base: str) -> DataFrame:
     inputs = RailInputs(spark, base)
-    return reports.unmatched_movements(inputs.messages, inputs.history)
+    return reports.unmatched_movements(inputs.messages, inputs.stored_history)
 
 
 def reinstated_cancellations(spark: SparkSession, base: str) -> DataFrame:
     inputs = RailInputs(spark, base)
-    return reports.reinstated_cancellations(inputs.cancellations, inputs.reinstatements)
+    # Each side is read twice, so only the columns needed are kept and parsed once.
+    cancelled = inputs.cancellations.select("train_id", "canx_timestamp", "canx_reason_code")
+    reinstated = inputs.reinstatements.select("train_id", "reinstatement_timestamp")
+    return reports.reinstated_cancellations(inputs.stored(cancelled, "cancellations"),
+                                            inputs.stored(reinstated, "reinstatements"))
 
 
 def punctuality_by_operator_day(spark: SparkSession, base: str) -> DataFrame:

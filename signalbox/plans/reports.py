@@ -7,14 +7,13 @@ shuffle; none collects a group's rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalbox import codes
 from signalbox.functions.scalars import utc_day, whole_number
 from signalbox.operators.keyed import latest_by_key
 from signalbox.operators.messages import route_messages
-from signalbox.operators.temporal import temporal_join
 from signalbox.plans.events import attach_activation
 
 
@@ -106,14 +105,29 @@ def cancellations_by_reason(cancellations: DataFrame) -> DataFrame:
                  F.count_distinct("train_id").alias("trains")))
 
 
-def reinstated_cancellations(cancellations: DataFrame, reinstatements: DataFrame) -> DataFrame:
-    """Each cancellation paired with the first reinstatement of its train at or after it."""
-    facts = cancellations.select("train_id", "canx_timestamp", "canx_reason_code")
-    versions = reinstatements.select("train_id", "reinstatement_timestamp")
-    paired = temporal_join(facts, versions, "train_id", ("canx_timestamp", "reinstatement_timestamp"),
-                           payload=["reinstatement_timestamp"], name="r", direction="forward")
-    return paired.select("train_id", "canx_timestamp", "canx_reason_code",
-                         F.col("r.reinstatement_timestamp").alias("reinstatement_timestamp"))
+def reinstated_cancellations(cancellations: DataFrame, reinstatements: DataFrame,
+                             bucket_seconds: int = 3600) -> DataFrame:
+    """Each cancellation paired with the first reinstatement of its train at or after it.
+
+    Both sides run through one window per train and time bucket. Where a bucket has no later
+    reinstatement, the first one of the train's next buckets counts. A busy train is thus
+    spread over many tasks, and its rows are never compared pair by pair.
+    """
+    at, again = F.col("at"), F.col("reinstatement_timestamp")
+    rows = cancellations.select("train_id", "canx_timestamp", "canx_reason_code", F.col("canx_timestamp").alias("at")) \
+        .unionByName(reinstatements.select("train_id", again, again.alias("at")), allowMissingColumns=True) \
+        .where(F.col("train_id").isNotNull() & at.isNotNull()) \
+        .withColumn("bucket", F.floor(F.unix_micros(at) / F.lit(bucket_seconds * 1_000_000)))
+    from_latest = Window.partitionBy("train_id", "bucket").orderBy(F.desc("at"))
+    later_buckets = Window.partitionBy("train_id").orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    later = (rows.groupBy("train_id", "bucket").agg(F.min(again).alias("first"))
+             .select("train_id", "bucket", F.min("first").over(later_buckets).alias("later")))
+    # The default frame of an ordered window takes in rows of equal time.
+    found = rows.withColumn("in_bucket", F.min(again).over(from_latest)).where(F.col("canx_timestamp").isNotNull())
+    return (found.join(later, ["train_id", "bucket"])
+            .select("train_id", "canx_timestamp", "canx_reason_code",
+                    F.coalesce("in_bucket", "later").alias("reinstatement_timestamp"))
+            .where(again.isNotNull()))
 
 
 def message_routes(messages: DataFrame) -> DataFrame:

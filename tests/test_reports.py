@@ -1,11 +1,13 @@
 """Approximate reports within their stated error, table loads that a rerun leaves unchanged, and consumer lag by hand."""
 
+import datetime as dt
 import math
 from collections import defaultdict
 
 from signalbox import jobs
 from signalbox.functions.scalars import utc_day
 from signalbox.plans.audits import consumer_lag
+from signalbox.plans.reports import reinstated_cancellations
 
 
 def test_delay_quantiles_follow_the_rank_rule(spark, data_dir):
@@ -67,3 +69,19 @@ def test_consumer_lag_by_hand(spark):
         "consumer_group string, topic string, partition int, committed long")
     found = {r.consumer_group: r.lag for r in consumer_lag(commits, {"feed": log}).collect()}
     assert found == {"valid": 2, "none": 5, "invalid": 5, "done": 0, "no records": None, "other log": None}
+
+
+def test_cancellations_take_the_first_reinstatement_at_or_after_them(spark):
+    # Made-up trains: A is reinstated at the same minute, then hours later; B only before; C never.
+    def at(minutes):
+        return dt.datetime(2026, 11, 2, 8, 0) + dt.timedelta(minutes=minutes)
+
+    cancelled = spark.createDataFrame(
+        [("A", at(5), "M1"), ("A", at(6), "M2"), ("A", at(6), "M2"), ("A", at(500), "M3"), ("B", at(9), "M1"),
+         ("C", at(1), "M1"), (None, at(1), "M1"), ("A", None, "M1")],
+        "train_id string, canx_timestamp timestamp, canx_reason_code string")
+    reinstated = spark.createDataFrame(
+        [("A", at(5)), ("A", at(300)), ("A", at(200)), ("B", at(8)), (None, at(2)), ("A", None)],
+        "train_id string, reinstatement_timestamp timestamp")
+    found = sorted(map(tuple, reinstated_cancellations(cancelled, reinstated).collect()))
+    assert found == [("A", at(5), "M1", at(5)), ("A", at(6), "M2", at(200)), ("A", at(6), "M2", at(200))]

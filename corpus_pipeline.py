@@ -21,8 +21,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Take lines that a source repeats on many of its documents out of their texts."""
-    return site_lines.drop_site_lines(docs, "source")
+    """Take lines that a source repeats on many of its documents out of their texts.
+
+    Near copies of a document count once, so that the one kept of them later has its whole text.
+    """
+    return site_lines.drop_site_lines(docs, "source", near_copies=True)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

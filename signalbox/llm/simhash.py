@@ -217,6 +217,13 @@ def near_fingerprints(prints: DataFrame, full: int = FULL_GROUP) -> DataFrame:
             .union(_links(crowded, nibble_keys, None).select("a", "b")).distinct())
 
 
+def with_components(prints: DataFrame) -> DataFrame:
+    """Rows of distinct fingerprints (``simhash``) with the ``component`` that connects near ones."""
+    groups = connected(near_fingerprints(prints.select("simhash")))
+    return prints.join(groups.withColumnRenamed("node", "simhash"), "simhash", "left") \
+        .withColumn("component", F.coalesce("component", "simhash"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One row per document: its id, ``simhash`` and ``component_id``.
@@ -228,10 +235,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     prints = stored(add_fingerprints(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body")),
                                      "body", shingle_words=shingle_words).drop("body"), "simhash")
-    first = prints.groupBy("simhash").agg(F.min("id").alias("first_id"))
-    groups = connected(near_fingerprints(first.select("simhash")))
-    linked = first.join(groups.withColumnRenamed("node", "simhash"), "simhash", "left") \
-        .withColumn("component", F.coalesce("component", "simhash"))
+    linked = with_components(prints.groupBy("simhash").agg(F.min("id").alias("first_id")))
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     found = linked.join(smallest, "component").select("simhash", "component_id")
     return prints.join(found, "simhash").select(F.col("id").alias(id_col), "simhash", "component_id")

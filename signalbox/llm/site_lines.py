@@ -1,7 +1,8 @@
 """Drop lines that a large share of a site's pages repeat.
 
-A line counts once per page. Its number of pages is divided by the site's number of pages;
-above a ratio the line is boilerplate of that site and is dropped from all its pages.
+A line counts once per page, and copies of a page count as one page. A line's number of
+pages is divided by the site's number of pages; above a ratio the line is boilerplate of that
+site and is dropped from all its pages.
 """
 
 from __future__ import annotations
@@ -9,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalbox.llm.common import free_name
+from signalbox.llm.common import free_name, stored
+from signalbox.llm.simhash import add_fingerprints, with_components
 
 MAX_RATIO = 0.02
 LEAST_PAGES = 5
@@ -37,15 +39,26 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _one_of_near_copies(pages: DataFrame) -> DataFrame:
+    """``site`` and ``keys`` of one page for every near-duplicate group of a site."""
+    one = F.min("keys").alias("keys")
+    prints = stored(add_fingerprints(pages, "body").drop("body").groupBy("site", "simhash").agg(one), "site-pages")
+    groups = with_components(prints.select("simhash").distinct())
+    return prints.join(groups, "simhash").groupBy("site", "component").agg(one).drop("component")
+
+
 def boilerplate(docs: DataFrame, site_col: str, text_col: str = "text", max_ratio: float = MAX_RATIO,
-                least_pages: int = LEAST_PAGES) -> DataFrame:
+                least_pages: int = LEAST_PAGES, near_copies: bool = False) -> DataFrame:
     """``site`` and ``lines`` (64-bit hashes) of the lines above the ratio.
 
-    Counting aggregates before it shuffles, so one site may hold most pages. A site keeps
-    at most (mean lines per page / ratio) hashes.
+    Pages of a site with the same lines count as one, with ``near_copies`` also those with
+    nearly equal fingerprints. Counting aggregates before it shuffles, so one site may hold
+    most pages. A site keeps at most (mean lines per page / ratio) hashes.
     """
     lines = F.filter(F.split(F.col(text_col), "\n"), lambda x: F.trim(x) != "")
-    keys = docs.select(F.col(site_col).alias("site"), F.array_distinct(F.transform(lines, _key)).alias("keys"))
+    keys = docs.select(F.col(site_col).alias("site"), F.array_distinct(F.transform(lines, _key)).alias("keys"),
+                       F.col(text_col).alias("body"))
+    keys = _one_of_near_copies(keys) if near_copies else keys.select("site", "keys").distinct()
     pages = keys.groupBy("site").agg(F.count("*").alias("pages"))
     counts = keys.select("site", F.explode("keys").alias("line")).groupBy("site", "line").agg(F.count("*").alias("n"))
     often = counts.where(F.col("n") >= least_pages).join(pages, "site").where(F.col("n") > max_ratio * F.col("pages"))
@@ -53,15 +66,19 @@ def boilerplate(docs: DataFrame, site_col: str, text_col: str = "text", max_rati
 
 
 def drop_site_lines(docs: DataFrame, site_col: str, text_col: str = "text", max_ratio: float = MAX_RATIO,
-                    least_pages: int = LEAST_PAGES) -> DataFrame:
+                    least_pages: int = LEAST_PAGES, near_copies: bool = False) -> DataFrame:
     """``docs`` with the boilerplate lines of their site taken out of the text.
 
     Every row stays, repeated rows included, also when nothing is left of its text. Blank
     lines are never boilerplate. Pages without a site and NULL texts are left as they are.
-    A line that fewer than ``least_pages`` pages hold is kept whatever its ratio.
+    A line that fewer than ``least_pages`` pages hold is kept whatever its ratio. A text that
+    a site repeats as a whole is one page, so its lines stay. ``near_copies`` extends this to
+    nearly equal texts; it suits a corpus that keeps one of them afterwards, as pages that
+    differ in little beside their menu then count as one too.
     """
     site, lines = free_name(docs, "line_site"), free_name(docs, "site_lines")
-    found = boilerplate(docs.where(F.col(site_col).isNotNull()), site_col, text_col, max_ratio, least_pages) \
+    found = boilerplate(docs.where(F.col(site_col).isNotNull()), site_col, text_col, max_ratio, least_pages,
+                        near_copies) \
         .toDF(site, lines)
     kept = F.array_join(F.filter(F.split(F.col(text_col), "\n"),
                                  lambda x: (F.trim(x) == "") | ~F.array_contains(F.col(lines), _key(x))), "\n")

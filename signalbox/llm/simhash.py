@@ -242,16 +242,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``docs`` with one document of every near-duplicate group: the one with the smallest id.
+    """``docs`` with one row of every near-duplicate group: the one with the smallest id.
 
-    Of rows that repeat an id one stays. Where all ids of a group are NULL, one row of it stays.
+    NULL ids count as larger than any id. Among rows of a group with equal ids a hash of the
+    row decides. Rows of different groups all stay, also where they share an id or have none.
     """
-    found = near_duplicates(docs, id_col, shingle_words=shingle_words)
-    key = free_name(docs, "id_key")
-    rank = free_name(docs, "rank_in_id")
-    kept = (found.where(F.col(id_col).eqNullSafe(F.col("component_id")))
-            .select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias(key)).distinct())
-    order = Window.partitionBy(key).orderBy(F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]))
-    return (docs.withColumn(key, F.coalesce(F.col(id_col).cast("string"), F.lit("")))
-            .join(kept, key, "left_semi")
-            .withColumn(rank, F.row_number().over(order)).where(F.col(rank) == 1).drop(rank, key))
+    key, row, rank = (free_name(docs, n) for n in ("id_key", "row_hash", "rank_in_row"))
+    marked = docs.withColumns({key: F.coalesce(F.col(id_col).cast("string"), F.lit("")),
+                               row: F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])})
+    prints = stored(add_fingerprints(
+        marked.select(F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col(key).alias(key),
+                               F.col(row).alias(row)).alias("first"), F.col("text").alias("body")),
+        "body", shingle_words=shingle_words).drop("body"), "simhash")
+    first = F.min("first").alias("first")
+    kept = (with_components(prints.groupBy("simhash").agg(first)).groupBy("component").agg(first)
+            .select(f"first.{key}", f"first.{row}"))
+    same = Window.partitionBy(key, row).orderBy(row)
+    return (marked.join(kept, [key, row], "left_semi")
+            .withColumn(rank, F.row_number().over(same)).where(F.col(rank) == 1).select(docs.columns))

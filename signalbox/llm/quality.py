@@ -63,6 +63,11 @@ class AdditiveModel:
     pairs: list[tuple[int, int]] = field(default_factory=list)
     pair_tables: list[np.ndarray] = field(default_factory=list)
 
+    @property
+    def constant(self) -> bool:
+        """Whether every text gets the same score, as after training on no labels or on equal ones."""
+        return not any(t.any() for t in [*self.tables, *self.pair_tables])
+
     def bins(self, x: np.ndarray) -> np.ndarray:
         return np.stack([np.searchsorted(e, x[:, j], "right") for j, e in enumerate(self.edges)])
 
@@ -182,8 +187,12 @@ def add_quality(docs: DataFrame, model: AdditiveModel, text_col: str = "text", n
 def keep_good(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM) -> DataFrame:
     """The documents that score at least ``keep_from``, with their own columns.
 
-    The model learns from the labelled documents. Texts without any word are rejected.
+    The model learns from the labelled documents. Where they teach no difference, because there
+    are none or all have the same label, no score speaks against a text and all are kept. Texts
+    without any word are rejected in every case.
     """
     name = free_name(docs, "quality_score")
-    scored = add_quality(docs, train(docs, labels), name=name)
-    return scored.where((F.col(name) >= keep_from) & F.col("text").rlike(r"\S")).select(docs.columns)
+    model, worded = train(docs, labels), docs.where(F.col("text").rlike(r"\S"))
+    if model.constant:
+        return worded
+    return add_quality(worded, model, name=name).where(F.col(name) >= keep_from).select(docs.columns)

@@ -25,7 +25,8 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, base_dir: str)
 
     Near copies of a document count once, so that the one kept of them later has its whole text.
     """
-    return site_lines.drop_site_lines(docs, "source", near_copies=True)
+    return site_lines.drop_site_lines(docs, "source", max_ratio=SOURCE_RATIO, least_pages=SOURCE_LEAST_DOCUMENTS,
+                                      near_copies=True)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -43,6 +44,10 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
+# A source gathers many sites, so what one of them repeats is a small share of its documents.
+SOURCE_RATIO = 0.02
+SOURCE_LEAST_DOCUMENTS = 5
+
 STAGES = [
     ("quality classifier", keep_good_documents),
     ("line dedup", drop_boilerplate_lines),

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from signalbox.llm.common import free_name, stored
 from signalbox.llm.simhash import add_fingerprints, with_components
 
-MAX_RATIO = 0.02
-LEAST_PAGES = 5
+# A menu or footer stands on more than a tenth of a site's pages, whatever the site's size.
+# Two pages may share a line by chance, so repetition starts at three.
+MAX_RATIO = 0.1
+LEAST_PAGES = 3
 
 _BLOCKS = "p|div|li|ul|ol|br|hr|h[1-6]|tr|td|th|table|nav|article|section|header|footer|title|body|head|html|form|pre|blockquote"
 

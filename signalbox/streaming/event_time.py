@@ -103,8 +103,12 @@ def tagged_versions_and_facts(history: DataFrame, messages: DataFrame) -> DataFr
 
 
 def stream_as_of_matches(tagged: DataFrame, delay: str) -> DataFrame:
-    """Match each fact to its key's latest version at or before it, once the watermark passes it."""
-    matched = (with_event_time(tagged, delay, "event_time")
+    """Match each fact to its key's latest version at or before it, once the watermark passes it.
+
+    Facts without a train id can never match and would all share one state, so they are left to
+    ``late_matches``.
+    """
+    matched = (with_event_time(tagged.where(F.col("train_id").isNotNull()), delay, "event_time")
                .groupBy("train_id")
                .transformWithStateInPandas(AsOfProcessor(), MATCH_SCHEMA, "Append", "EventTime"))
     return matched.select("partition", "offset", "pos", F.timestamp_micros("t_us").alias("rowtime"), "train_id",

@@ -9,7 +9,7 @@ from signalbox.plans.describers import train_describers
 from signalbox.sinks.tables import write_append
 from signalbox.streaming.common import run_to_end
 from signalbox.streaming.describers import start_describer_stream
-from signalbox.streaming.event_time import late_matches
+from signalbox.streaming.event_time import late_matches, stream_as_of_matches
 from signalbox.streaming.live import LiveEnrichment, LiveLookups, start_live_enrichment
 from signalbox.streaming.schedule import current_schedule, schedule_upsert_step, start_schedule_stream
 from signalbox.streaming.windows import current_late_counts, start_late_movements_hourly
@@ -148,6 +148,22 @@ def test_facts_behind_the_watermark_are_matched_from_the_history(spark):
         [(2, 1, "T1", "old", True), (2, 2, None, None, False)]
 
 
+def test_facts_without_a_train_id_take_no_state(spark, scratch):
+    # Made-up rows; the last one moves the watermark past the others.
+    rows = [("v", "T1", T0, 1, "key"), ("f", "T1", T0 + dt.timedelta(minutes=5), 2, None),
+            ("f", None, T0 + dt.timedelta(minutes=5), 3, None), ("f", "end", T0 + dt.timedelta(days=1), 4, None)]
+    tagged = spark.createDataFrame(rows, "kind string, train_id string, event_time timestamp, offset long, schedule_key string") \
+        .selectExpr("*", "unix_micros(event_time) t_us", "0 partition", "1 pos")
+    tagged.write.parquet(f"{scratch}/in")
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    matches = stream_as_of_matches(spark.readStream.schema(tagged.schema).parquet(f"{scratch}/in"), "6 hours")
+    run_to_end(matches.writeStream.format("parquet").option("path", f"{scratch}/out")
+               .option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start())
+    found = spark.read.parquet(f"{scratch}/out").where("train_id is null or train_id <> 'end'").collect()
+    assert [(r["offset"], r["schedule_key"]) for r in found] == [(2, "key")]
+
+
 def test_schedule_stream_replay_adds_nothing(spark, scratch):
     lines = [{"JsonScheduleV1": {"CIF_train_uid": f"U{i}", "schedule_start_date": "2026-11-02",
                                  "CIF_stp_indicator": "P", "train_status": "P"}} for i in range(4)]

@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalbox.llm import decontaminate, langid, packing, quality, repeats, secret_scan, simhash, site_lines, toxicity
+from signalbox.llm import (
+    decontaminate, langid, line_rules, packing, quality, ranked_search, repeats, secret_scan, simhash, site_lines, toxicity,
+)
 from signalbox.llm.common import fold, table
 from signalbox.session import new_run_dir
 
@@ -100,3 +102,15 @@ def unrepeated_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of every document is left without passages that repeat anywhere in the corpus."""
     found = repeats.drop_repeats(table(spark, base_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_by_line_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Measures of every document's words and lines, and whether enough text is left without its faulty lines."""
+    found = line_rules.clean_lines(table(spark, base_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                        "kept", "chars_removed")
+
+
+def documents_for_benchmark_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.rank_documents(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))

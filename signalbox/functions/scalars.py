@@ -42,13 +42,21 @@ def json_query(json: Column | str, path: str) -> Column:
 
 def json_elements(json: Column | str) -> Column:
     """A JSON array as an array of element texts; NULL unless the whole text is one array."""
-    return _whole(json, "array<array<string>>")
+    return _whole(json, "array<array<string>>", '["', '"]', lambda end: F.get(end, F.lit(0)))
 
 
-def _whole(json: Column | str, schema: str) -> Column:
-    # The text is parsed inside brackets, so that anything after its first value shows up.
-    parsed = F.from_json(F.concat(F.lit("["), _col(json), F.lit("]")), schema, {"allowSingleQuotes": "false"})
-    return F.when(F.size(parsed) == 1, parsed[0])
+def _whole(json: Column | str, schema: str, opening: str = '"', closing: str = '"', end_of=lambda end: end) -> Column:
+    """The text's one JSON value; NULL where anything stands before or after it.
+
+    The text is parsed as the first of two elements. The second is the text's own hash, which
+    comes out in its place only when the text is exactly one value: a bracket too many would end
+    the array before it, and a second value would move it.
+    """
+    c = _col(json)
+    mark = F.xxhash64(c).cast("string")
+    parsed = F.from_json(F.concat(F.lit("["), c, F.lit("," + opening), mark, F.lit(closing + "]")), schema,
+                         {"allowSingleQuotes": "false"})
+    return F.when((F.size(parsed) == 2) & (end_of(F.get(parsed, F.lit(1))) == mark), F.get(parsed, F.lit(0)))
 
 
 def json_object(json: Column | str) -> Column:
@@ -61,6 +69,8 @@ def text_elements(json: Column | str) -> Column:
     """For each element of a JSON array whether it is a text that starts like an object.
 
     NULL where the array holds no such text, which a search of the raw text rules out cheaply.
+    An object may repeat a key only with ``spark.sql.variant.allowDuplicateKeys``, which the
+    package's session settings include.
     """
     c = _col(json)
     return F.when(c.rlike(r'"\s*\{'), F.transform(

@@ -29,6 +29,7 @@ class RailInputs:
 
     def __init__(self, spark: SparkSession, base: str, fix_typos: bool = False):
         self.spark, self.base, self.fix_typos = spark, base.rstrip("/"), fix_typos
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.base}/{name}.parquet")

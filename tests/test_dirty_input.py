@@ -18,13 +18,15 @@ def one(spark, text, column):
 
 @pytest.mark.parametrize("text, elements", [
     ('[{"a":1}]', ['{"a":1}']), ("[]", []), ('[{"a":1}] junk', None), ("[1],[2]", None), ("[{'a':1}]", None),
+    ('[{"a":1}]] junk', None), ('[1]]', None), ('[1],["x"]', None), ("[1],", None), ("", None), ("[[]]", ["[]"]),
     ('{"a":1}', None), ('[{"a":1}', None), (None, None), ("5", None)])
 def test_only_whole_arrays_have_elements(spark, text, elements):
     assert one(spark, text, json_elements) == elements
 
 
 @pytest.mark.parametrize("text, whole", [
-    ('{"a":1}', True), ('{"a":1} x', False), ('{"a":1},{"b":2}', False), ("{'a':1}", False), ("[1]", False), ("7", False)])
+    ('{"a":1}', True), ('{"a":1} x', False), ('{"a":1},{"b":2}', False), ("{'a':1}", False), ("[1]", False), ("7", False),
+    ('{"a":1}] junk', False), ('{"a":1}}', False), ('{"a":1},', False), (' {"a":[]} ', True), ("{}", True)])
 def test_only_whole_objects_count(spark, text, whole):
     assert (one(spark, text, json_object) is not None) == whole
 
@@ -46,6 +48,11 @@ def test_text_elements_are_not_messages(spark):
     assert [r.pos for r in unnest_messages(feed, SIGNAL_MESSAGE).collect()] == [2]
 
 
+def test_a_repeated_key_does_not_turn_texts_into_messages(spark):
+    feed = spark.createDataFrame([(0, 1, None, r'["{\"CA_MSG\":{}}", {"CA_MSG":{"a":1,"a":2}}]')], FEED)
+    assert [r.pos for r in unnest_messages(feed, SIGNAL_MESSAGE).collect()] == [2]
+
+
 def test_a_wrapper_key_that_holds_null_is_present(spark):
     feed = spark.createDataFrame([(0, 1, None, '[{"CA_MSG":null},{"XZ_MSG":{}}]')], FEED)
     assert {r.msg_type for r in train_describers(feed).collect()} == {None, "UNKNOWN MESSAGE TYPE"}

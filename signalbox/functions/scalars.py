@@ -19,6 +19,7 @@ __all__ = [
     "swap_schedule_type", "route_endpoints", "late_indicator", "variation_label",
     "platform_label", "payload_text", "nested_row", "whole_number", "utc_day", "utc_hour",
     "is_json_object_text", "json_object", "text_elements", "decimal_number",
+    "clock_minutes", "day_time",
 ]
 
 
@@ -189,3 +190,15 @@ def utc_day(ts: Column | str) -> Column:
 def utc_hour(ts: Column | str) -> Column:
     """Start of the UTC hour containing an instant."""
     return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / F.lit(3_600_000_000)) * F.lit(3_600_000_000))
+
+
+def clock_minutes(c: Column | str) -> Column:
+    """Minutes since midnight of a time ``HHMM``; other text gives NULL."""
+    c = _col(c)
+    return F.when(c.rlike(r"\A([01][0-9]|2[0-3])[0-5][0-9]\z"),
+                  F.substring(c, 1, 2).cast("int") * 60 + F.substring(c, 3, 2).cast("int"))
+
+
+def day_time(day: Column | str, minutes: Column | str) -> Column:
+    """The instant so many minutes after the start of a UTC day."""
+    return F.timestamp_micros((F.unix_date(_col(day)).cast("long") * 1440 + _col(minutes)) * F.lit(60_000_000))

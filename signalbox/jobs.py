@@ -8,18 +8,18 @@ tables put them in a fresh folder under the shared working folder
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.inputs import RailInputs
 from signalbox.plans import activations as act
-from signalbox.plans import audits, describers, events, lookups, reports
+from signalbox.plans import audits, describers, events, lookups, reports, running, timetable
 from signalbox.plans.events import attach_activation
 from signalbox.schemas import ACTIVATION_COLUMNS
 from signalbox.session import new_run_dir
-from signalbox.sinks.tables import write_append, write_bucketed, write_table
+from signalbox.sinks.tables import apply_retention, write_append, write_bucketed, write_table
 from signalbox.streaming.common import read_batches
 from signalbox.streaming.publish import create_database
 from signalbox.sources import files, logs
@@ -32,6 +32,11 @@ SCHEDULE_AS_OF = datetime(2026, 11, 5, 0, 0, 0, tzinfo=UTC)
 RETENTION_AS_OF = datetime(2026, 12, 5, 0, 0, 0, tzinfo=UTC)
 ACTIVATION_RETENTION_DAYS = 31
 STATE_TTL_SECONDS = 86_400
+BOARD_AT = datetime(2026, 11, 5, 17, 0, 0, tzinfo=UTC)
+TIMETABLE_DAYS = date(2026, 11, 2), date(2026, 11, 9)
+EVENT_RETENTION_AS_OF = datetime(2026, 11, 13, 0, 0, 0, tzinfo=UTC)
+EVENT_RETENTION_DAYS = 7
+FORECAST_FROM = datetime(2026, 11, 8, 0, 0, 0, tzinfo=UTC)
 
 
 # --- lookups -------------------------------------------------------------------
@@ -113,6 +118,22 @@ def schedule_location_gaps(spark: SparkSession, base: str) -> DataFrame:
     return ends.join(known, "tiploc_code", "left_anti").select("schedule_key", "route_end", "tiploc_code")
 
 
+def daily_timetable(spark: SparkSession, base: str) -> DataFrame:
+    return timetable.daily_timetable(RailInputs(spark, base).timetable_lines, *TIMETABLE_DAYS)
+
+
+def departure_board(spark: SparkSession, base: str) -> DataFrame:
+    inputs = RailInputs(spark, base)
+    return timetable.departure_board(inputs.messages, inputs.activation_messages, inputs.stored_versions,
+                                     timetable.stop_lists(inputs.timetable_lines), inputs.toc_codes, BOARD_AT)
+
+
+def planned_vs_actual(spark: SparkSession, base: str) -> DataFrame:
+    inputs = RailInputs(spark, base)
+    return timetable.planned_vs_actual(inputs.messages, inputs.stored_history, inputs.activation_messages,
+                                       inputs.stored_versions, timetable.stop_lists(inputs.timetable_lines), inputs.locations)
+
+
 # --- activations -----------------------------------------------------------------
 
 def train_activations(spark: SparkSession, base: str) -> DataFrame:
@@ -150,6 +171,12 @@ def refresh_activations_for(spark: SparkSession, base: str, changed_tocs: DataFr
     return act.refresh_activations(current_at, changed_tocs, at)
 
 
+def refresh_activations_at(spark: SparkSession, base: str, changed_places: DataFrame, at: datetime) -> DataFrame:
+    """New activation versions at ``at`` for trains that start or end at one of ``changed_places``."""
+    current_at = act.activations_as_of(RailInputs(spark, base).history, at)
+    return act.refresh_places(current_at, changed_places, at)
+
+
 # --- events ------------------------------------------------------------------------
 
 def train_movements(spark: SparkSession, base: str) -> DataFrame:
@@ -194,6 +221,28 @@ def unmatched_movements(spark: SparkSession, base: str) -> DataFrame:
     return reports.unmatched_movements(inputs.messages, inputs.stored_history)
 
 
+def section_running_times(spark: SparkSession, base: str) -> DataFrame:
+    return running.section_running_times(RailInputs(spark, base).messages)
+
+
+def arrival_delay_forecast(spark: SparkSession, base: str) -> DataFrame:
+    inputs = RailInputs(spark, base)
+    journeys = inputs.stored(running.journeys(inputs.messages), "journeys")
+    return running.forecast_arrival_delay(journeys, FORECAST_FROM)
+
+
+def event_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Movements and cancellations still inside their retention period, written to a new table and read back."""
+    inputs, path = RailInputs(spark, base), new_run_dir(spark, "event-retention")
+    position = ("partition", "offset", "pos", "rowtime")
+    tables = {"train_movements": events.movement_rows(inputs.enriched_events, keep=position),
+              "train_cancellations": events.cancellation_rows(inputs.enriched_events, inputs.reasons, keep=position)}
+    for name, rows in tables.items():
+        write_table(apply_retention(rows, EVENT_RETENTION_AS_OF, EVENT_RETENTION_DAYS * 86_400), f"{path}/table_name={name}")
+    kept = spark.read.schema("partition int, offset long, pos int, rowtime timestamp, train_id string, table_name string")
+    return kept.parquet(path).select("table_name", "partition", "offset", "pos", "rowtime", "train_id")
+
+
 def reinstated_cancellations(spark: SparkSession, base: str) -> DataFrame:
     inputs = RailInputs(spark, base)
     # Each side is read twice, so only the columns needed are kept and parsed once.

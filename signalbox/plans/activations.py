@@ -149,3 +149,22 @@ def refresh_activations(current_at: DataFrame, changed_tocs: DataFrame, at: date
             .withColumn("toc", F.col("_new_toc"))
             .withColumn("rowtime", F.lit(at).cast("timestamp"))
             .select(*ACTIVATION_COLUMNS, "rowtime"))
+
+
+def refresh_places(current_at: DataFrame, changed: DataFrame, at: datetime | str) -> DataFrame:
+    """New activation versions for trains that start or end at a place whose description changed.
+
+    ``changed`` holds the changed location rows (``tiploc``, ``description``). Both ends take
+    their new description where their place is among them and keep the old one otherwise; a
+    train gives one row even when both changed. The description of the place where the train
+    was activated stays as it was then.
+    """
+    out = role_join(current_at.withColumns({f"_old_{end}": F.col(f"{end}_description") for end in ("origin", "destination")}),
+                    changed.withColumn("_known", F.lit(True)), "tiploc", {
+        end: (f"{end}_tiploc_code", {f"{end}_description": "description", f"_new_{end}": "_known"})
+        for end in ("origin", "destination")})
+    out = out.where(F.col("_new_origin") | F.col("_new_destination"))
+    for end in ("origin", "destination"):
+        out = out.withColumn(f"{end}_description", F.when(F.col(f"_new_{end}"), F.col(f"{end}_description"))
+                             .otherwise(F.col(f"_old_{end}")))
+    return out.withColumn("rowtime", F.lit(at).cast("timestamp")).select(*ACTIVATION_COLUMNS, "rowtime")

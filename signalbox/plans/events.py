@@ -106,8 +106,11 @@ def movement_rows(enriched: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return _project(route_messages(enriched, "0003"), MOVEMENT_COLUMNS, cols, keep)
 
 
-def cancellation_rows(enriched: DataFrame, reasons: DataFrame) -> DataFrame:
-    """Cancellations (type ``0002``) whose reason code is known, with reason, place and activation."""
+def cancellation_rows(enriched: DataFrame, reasons: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cancellations (type ``0002``) whose reason code is known, with reason, place and activation.
+
+    ``keep`` names extra columns of ``enriched`` to carry.
+    """
     canx = route_messages(enriched, "0002").withColumn("_reason_code", _body("canx_reason_code"))
     # Inner join to the reason lookup: reasons are NOT NULL, so a NULL reason
     # after the left lookup join means the code is unknown and the message goes.
@@ -122,7 +125,7 @@ def cancellation_rows(enriched: DataFrame, reasons: DataFrame) -> DataFrame:
         "cancellation_lat_lon": F.col("place_lat_lon"),
         "toc": F.col("ta.toc"),
     }
-    return _project(with_reason, CANCELLATION_COLUMNS, cols)
+    return _project(with_reason, CANCELLATION_COLUMNS, cols, keep)
 
 
 def reinstatement_rows(enriched: DataFrame) -> DataFrame:

@@ -125,7 +125,8 @@ def timetable_kinds(lines: DataFrame) -> DataFrame:
     return recs.groupBy("source_file", kind.alias("kind")).agg(F.count(F.lit(1)).alias("lines"))
 
 
-def _full_file_records(lines: DataFrame, kind: str) -> DataFrame:
+def full_file_records(lines: DataFrame, kind: str) -> DataFrame:
+    """``landed_at``, ``line_no`` and record ``r`` of the full timetable's records of one kind."""
     recs = timetable_records(lines.where(F.col("source_file") == codes.FULL_TIMETABLE_FILE))
     return recs.where(F.col(f"record.{kind}").isNotNull()).select(
         "landed_at", "line_no", F.col(f"record.{kind}").alias("r"))
@@ -161,7 +162,7 @@ def schedule_versions(lines: DataFrame) -> DataFrame:
     dropped. Exact repeats of a line collapse to one version;
     ``version_time`` is when the line landed.
     """
-    recs = _full_file_records(lines, "JsonScheduleV1")
+    recs = full_file_records(lines, "JsonScheduleV1")
     stp = F.col("r.CIF_stp_indicator")
     versions = recs.where(stp.isNotNull() & (stp != "C")).select(
         *schedule_columns("r"), F.col("landed_at").alias("version_time"), F.col("line_no"))
@@ -184,7 +185,7 @@ def tiploc(lines: DataFrame, fix_typos: bool = False) -> DataFrame:
     ``nalco`` is read from the misspelt ``naloc`` field unless ``fix_typos``,
     so it is NULL for documented input.
     """
-    recs = _full_file_records(lines, "TiplocV1")
+    recs = full_file_records(lines, "TiplocV1")
     rows = recs.select(
         fill_default(F.col("r.tiploc_code"), codes.NO_TIPLOC).alias("tiploc_code"),
         F.col("r.nalco" if fix_typos else "r.naloc").alias("nalco"),

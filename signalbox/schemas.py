@@ -53,6 +53,8 @@ SCHEDULE_SEGMENT = StructType([
 SCHEDULE_RECORD = StructType([
     StructField("CIF_train_uid", StringType()),
     StructField("schedule_start_date", StringType()),
+    StructField("schedule_end_date", StringType()),
+    StructField("schedule_days_runs", StringType()),
     StructField("CIF_stp_indicator", StringType()),
     StructField("train_status", StringType()),
     StructField("transaction_type", StringType()),

@@ -52,3 +52,9 @@ def with_event_time(feed: DataFrame, delay: str, column: str = "rowtime") -> Dat
     event time seen minus ``delay``) passes it, and drop rows behind it.
     """
     return feed.withWatermark(column, delay)
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Let stateful streams started from now on keep their state in RocksDB, outside the JVM heap."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")

@@ -7,6 +7,8 @@ newest row per key is taken with a partial (map-side) aggregation.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -212,3 +214,13 @@ def schedule_changes(versions: DataFrame, bucket_seconds: int | None = 3600) ->
             .select("schedule_key", F.col("_next.version_time").alias("version_time"),
                     F.col("version_time").alias("previous_time"), changed.alias("changed"))
             .where(F.size("changed") > 0))
+
+
+def lookup_labels(tables: dict[str, tuple[DataFrame, str, str]]) -> DataFrame:
+    """Every entry of several lookups in one list: ``table_name``, ``entry_key`` and ``label``.
+
+    ``tables`` maps a name to a lookup with its key and label columns.
+    """
+    parts = [df.select(F.lit(name).alias("table_name"), F.col(key).alias("entry_key"), F.col(label).alias("label"))
+             for name, (df, key, label) in tables.items()]
+    return reduce(DataFrame.unionByName, parts)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from signalbox.llm import (
     decontaminate, langid, line_rules, packing, quality, ranked_search, repeats, secret_scan, simhash, site_lines, toxicity,
 )
-from signalbox.llm.common import fold, table
+from signalbox.llm.common import fold, stored, table
 from signalbox.session import new_run_dir
 
 POSITIVE_FROM = 0.7
@@ -93,6 +93,7 @@ def pages_without_boilerplate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text of every web page without the lines that its site repeats, and how many lines went."""
     pages = table(spark, base_dir, "pages").select(
         "page_id", site_lines.host(F.col("url")).alias("host"), site_lines.html_lines(F.col("html")).alias("text"))
+    pages = stored(pages, "page-texts")  # they are read several times, and parsing pages is the larger part of the work
     count = F.size(F.split("text", "\n"))
     kept = site_lines.drop_site_lines(pages.withColumn("n_lines", count), "host")
     return kept.withColumn("n_kept", F.when(F.col("text") == "", 0).otherwise(count))

@@ -24,8 +24,10 @@ _BLOCKS = "p|div|li|ul|ol|br|hr|h[1-6]|tr|td|th|table|nav|article|section|header
 def html_lines(html: Column) -> Column:
     """Text of an HTML page, one line per block element; scripts, styles and comments are left out."""
     bare = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->", "")
-    cut = F.regexp_replace(bare, rf"(?i)</?(?:{_BLOCKS})\b[^>]*>", "\n")
-    text = F.btrim(F.regexp_replace(F.regexp_replace(cut, r"<[^>]*>", ""), r"\s*\n\s*", "\n"), F.lit(" \n"))
+    cut = F.regexp_replace(bare, rf"(?i)</?(?:{_BLOCKS})\b[^<>]*>", "\n")
+    # Lines are trimmed one by one: a pattern for blanks around line ends reads long runs of them again and again.
+    lines = F.transform(F.split(F.regexp_replace(cut, r"<[^<>]*>", ""), "\n"), lambda x: F.btrim(x, F.lit(" \t\r\f\x0b")))
+    text = F.array_join(F.filter(lines, lambda x: x != ""), "\n")
     for name, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&nbsp;", " "), ("&amp;", "&")):
         text = F.replace(text, F.lit(name), F.lit(char))
     return text
@@ -79,9 +81,9 @@ def drop_site_lines(docs: DataFrame, site_col: str, text_col: str = "text", max_
     differ in little beside their menu then count as one too.
     """
     site, lines = free_name(docs, "line_site"), free_name(docs, "site_lines")
-    found = boilerplate(docs.where(F.col(site_col).isNotNull()), site_col, text_col, max_ratio, least_pages,
-                        near_copies) \
-        .toDF(site, lines)
+    # Read back from files, its size is known: Spark broadcasts it, or splits the join on a large site.
+    found = stored(boilerplate(docs.where(F.col(site_col).isNotNull()), site_col, text_col, max_ratio, least_pages,
+                               near_copies), "site-boilerplate").toDF(site, lines)
     kept = F.array_join(F.filter(F.split(F.col(text_col), "\n"),
                                  lambda x: (F.trim(x) == "") | ~F.array_contains(F.col(lines), _key(x))), "\n")
     return (docs.join(found, docs[site_col] == found[site], "left")

@@ -131,3 +131,13 @@ def test_manifests_of_one_row_and_of_none(spark, scratch):
     row = merkle.with_proofs(one, scratch + "/one").first()
     assert (row.subroot, row.root, row.proof) == ("d", "d", [])
     assert merkle.with_proofs(one.limit(0), scratch + "/none").count() == 0
+
+
+def test_long_runs_of_blanks_and_brackets_are_read_once(spark):
+    import time
+    from signalbox.llm.site_lines import html_lines
+    rows = [(f"<p>a</p>{' ' * 200_000}b<br>\t c ",), ("<" * 200_000 + "p>d",), (None,), ("",)]
+    pages = spark.createDataFrame(rows, "h string")
+    start = time.time()
+    got = [r[0] for r in pages.select(html_lines(F.col("h"))).collect()]
+    assert got[0] == "a\nb\nc" and got[2:] == [None, ""] and time.time() - start < 10

@@ -36,7 +36,7 @@ FILTER_BITS = 27
 # An anchor piece with more contexts than this is not compared within one task.
 CROWDED = 40_000
 # Contexts that a task hashes together.
-TOGETHER = 4000
+TOGETHER = 2000
 
 _BYTES = np.random.default_rng(20).integers(0, 2 ** 64, 256, np.uint64, endpoint=False) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
@@ -143,13 +143,21 @@ def _contexts(texts: DataFrame, bits: np.ndarray) -> DataFrame:
     return texts.mapInArrow(run, schema)
 
 
-def _string_hashes(contexts: list[bytes], base: int = _BASE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Context number, place in the context, and hash of every string of ``LENGTH`` bytes."""
+def _string_hashes(contexts: list[bytes], base: int = _BASE) -> np.ndarray:
+    """Hash of every string of ``LENGTH`` bytes, context by context."""
+    counts = np.array([len(c) - LENGTH + 1 for c in contexts])
+    # Strings that would reach from one context into the next are left out.
+    inside = np.ones(sum(map(len, contexts)) - LENGTH + 1, bool)
+    ends = np.cumsum(counts + LENGTH - 1)[:-1]
+    inside[(ends[:, None] - np.arange(1, LENGTH)).ravel()] = False
+    return _rolling(np.frombuffer(b"".join(contexts), np.uint8), LENGTH, base)[inside].view(np.int64)
+
+
+def _string_places(contexts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Context number and place in the context of every string of ``LENGTH`` bytes."""
     counts = np.array([len(c) - LENGTH + 1 for c in contexts])
     owner = np.repeat(np.arange(len(contexts), dtype=np.int32), counts)
-    rank = np.arange(len(owner))
-    hashes = _rolling(np.frombuffer(b"".join(contexts), np.uint8), LENGTH, base)[rank + owner * (LENGTH - 1)]
-    return owner, (rank - np.repeat(np.cumsum(counts) - counts, counts)).astype(np.int32), hashes.view(np.int64)
+    return owner, np.arange(len(owner), dtype=np.int32) - np.repeat((np.cumsum(counts) - counts).astype(np.int32), counts)
 
 
 RUNS = "context_id binary, first long, last long, crowded_piece long"
@@ -164,18 +172,26 @@ def _runs(ids: list[bytes], owner: np.ndarray, place: np.ndarray) -> pa.RecordBa
          pa.array(place[last], pa.int64()), pa.nulls(len(new), pa.int64())], ["c0", "c1", "c2", "c3"])
 
 
-def _shared_strings(groups: list[dict[bytes, bytes]]) -> pa.RecordBatch:
-    """Runs of strings that stand in more than one context of a group, or twice in one."""
+def _shared_strings(groups: list[dict[bytes, bytes]]) -> Iterator[pa.RecordBatch]:
+    """Runs of strings that stand in more than one context of a group, or twice in one.
+
+    Equal strings have the same anchor, so those of different groups differ. Only hashes are
+    held for all contexts together; places are worked out for a few contexts at a time.
+    """
     ids = [i for g in groups for i in g]
     contexts = [c for g in groups for c in g.values()]
-    group = np.repeat(np.arange(len(groups), dtype=np.int32), [len(g) for g in groups])
-    parts = [_string_hashes(contexts[i:i + TOGETHER]) for i in range(0, len(contexts), TOGETHER)]
-    owner = np.concatenate([p[0] + np.int32(i * TOGETHER) for i, p in enumerate(parts)])
-    place, hashes = (np.concatenate([p[i] for p in parts]) for i in (1, 2))
-    order = np.argsort(hashes, kind="stable")
-    same = (np.diff(hashes[order]) == 0) & (np.diff(group[owner[order]]) == 0)
-    shared = np.sort(order[np.append(same, False) | np.append(False, same)])
-    return _runs(ids, owner[shared], place[shared])
+    starts = range(0, len(contexts), TOGETHER)
+    parts = [_string_hashes(contexts[i:i + TOGETHER]) for i in starts]
+    ordered = np.concatenate(parts)
+    ordered.sort()
+    twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    del ordered
+    if not len(twice):
+        return
+    for i, hashes in zip(starts, parts):
+        shared = np.flatnonzero(twice[np.minimum(np.searchsorted(twice, hashes), len(twice) - 1)] == hashes)
+        owner, place = _string_places(contexts[i:i + TOGETHER])
+        yield _runs(ids[i:i + TOGETHER], owner[shared], place[shared])
 
 
 def _compare(batches: Iterable[pa.RecordBatch], crowd: int = CROWDED) -> Iterator[pa.RecordBatch]:
@@ -192,7 +208,7 @@ def _compare(batches: Iterable[pa.RecordBatch], crowd: int = CROWDED) -> Iterato
                 if len(group) > 1:
                     held.append(group)
                     if sum(map(len, held)) > TOGETHER:
-                        yield _shared_strings(held)
+                        yield from _shared_strings(held)
                         held = []
                 group, current, crowded = {}, piece, False
             if not crowded:
@@ -205,7 +221,7 @@ def _compare(batches: Iterable[pa.RecordBatch], crowd: int = CROWDED) -> Iterato
     if len(group) > 1:
         held.append(group)
     if held:
-        yield _shared_strings(held)
+        yield from _shared_strings(held)
 
 
 def _compare_crowded(contexts: DataFrame) -> DataFrame:
@@ -215,8 +231,8 @@ def _compare_crowded(contexts: DataFrame) -> DataFrame:
             for part in slices(batch, 1, 200_000):
                 ids = part.column(0).to_pylist()
                 contexts = part.column(1).to_pylist()
-                owner, place, one = _string_hashes(contexts)
-                two = _string_hashes(contexts, 0xD6E8FEB86659FD93)[2]
+                owner, place = _string_places(contexts)
+                one, two = _string_hashes(contexts), _string_hashes(contexts, 0xD6E8FEB86659FD93)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([ids[i] for i in owner.tolist()], pa.binary()), pa.array(place, pa.int64()), pa.array(one), pa.array(two)],
                     ["context_id", "at", "h1", "h2"])

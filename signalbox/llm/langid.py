@@ -82,7 +82,8 @@ class LanguageModel(dict):
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language of a whole text and its share of the probability."""
         words = _WORD.findall(text.lower()) if text else []
-        if not words or not self.languages:
+        # Fractions and raised digits count as word characters, but are no letters.
+        if not words or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         total = np.zeros(len(self.languages))
         for at in range(0, len(words), 50_000):

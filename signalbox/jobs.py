@@ -122,6 +122,10 @@ def daily_timetable(spark: SparkSession, base: str) -> DataFrame:
     return timetable.daily_timetable(RailInputs(spark, base).timetable_lines, *TIMETABLE_DAYS)
 
 
+def platform_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    return timetable.platform_conflicts(RailInputs(spark, base).timetable_lines, *TIMETABLE_DAYS)
+
+
 def departure_board(spark: SparkSession, base: str) -> DataFrame:
     inputs = RailInputs(spark, base)
     return timetable.departure_board(inputs.messages, inputs.activation_messages, inputs.stored_versions,
@@ -320,6 +324,11 @@ def berth_steps_per_area_hour(spark: SparkSession, base: str) -> DataFrame:
     return describers.berth_steps_per_area_hour(RailInputs(spark, base).describer_messages)
 
 
+def berth_locations(spark: SparkSession, base: str) -> DataFrame:
+    inputs = RailInputs(spark, base)
+    return running.berth_locations(inputs.describer_messages, inputs.messages)
+
+
 def berth_occupancy(spark: SparkSession, base: str) -> DataFrame:
     return describers.berth_occupancy(RailInputs(spark, base).describer_messages)
 

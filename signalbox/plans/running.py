@@ -1,4 +1,4 @@
-"""How trains run between reports: time lost per section, and arrival delays foreseen at departure."""
+"""How trains run between reports: time lost per section, delays foreseen at departure, and places of berths."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalbox.functions.scalars import epoch_ms_to_timestamp
+from signalbox.functions.scalars import epoch_ms_to_timestamp, utc_day
 from signalbox.operators.messages import route_messages
 from signalbox.operators.temporal import next_in_key
 
@@ -77,3 +77,31 @@ def forecast_arrival_delay(known: DataFrame, since: datetime, weight: int = 50)
     return (known.where(F.col("departed_at") >= since).join(missed, "origin", "left")
             .select("train_id", "departed_at", "departure_delay", "actual_delay",
                     (line + F.coalesce("missed", F.lit(0.0))).alias("predicted_delay")))
+
+
+def berth_locations(describers: DataFrame, messages: DataFrame, within_seconds: int = 60) -> DataFrame:
+    """The reporting location that each signalling berth most likely belongs to.
+
+    A train's description steps into a berth at about the time that the train reports at a
+    place. Both feeds are joined on description and a slot of time, of which a step looks at
+    three. Every train counts once a day for a berth and place, and the place with most
+    trains wins (then the first by code).
+    """
+    slot = lambda t: F.floor(F.unix_micros(t) / (within_seconds * 1_000_000))
+    steps = (describers.where(F.col("msg_type").isin("CA", "CC") & F.col("time").isNotNull() & (F.col("area_id") != "")
+                              & (F.col("to_berth") != "") & (F.col("description") != ""))
+             .select("area_id", F.col("to_berth").alias("berth"), "description", "time").distinct()
+             .withColumn("slot", F.explode(F.array(*[slot("time") + d for d in (-1, 0, 1)]))))
+    b = F.col("msg.body")
+    reports = (route_messages(messages, "0003")
+               .select(b["train_id"].alias("train_id"), epoch_ms_to_timestamp(b["actual_timestamp"]).alias("actual"),
+                       b["loc_stanox"].alias("loc_stanox"))
+               .where((F.col("train_id") != "") & F.col("actual").isNotNull() & ~F.col("loc_stanox").isin("", "00000")).distinct()
+               .withColumns({"slot": slot("actual"), "description": F.substring("train_id", 3, 4)}))
+    apart = F.abs(F.unix_micros("time") - F.unix_micros("actual"))
+    seen = (steps.join(reports, ["description", "slot"]).where(apart <= within_seconds * 1_000_000)
+            .select("area_id", "berth", "loc_stanox", "train_id", utc_day("actual").alias("day")).distinct()
+            .groupBy("area_id", "berth", "loc_stanox").agg(F.count("*").alias("sightings")))
+    best = F.min_by(F.struct("loc_stanox", "sightings"), F.struct(-F.col("sightings"), "loc_stanox"))
+    return (seen.groupBy("area_id", "berth").agg(best.alias("best"), F.sum("sightings").alias("all"))
+            .select("area_id", "berth", "best.*", (F.col("best.sightings") / F.col("all")).alias("share")))

@@ -41,7 +41,7 @@ _SIGNAL_FIELDS = _strings("msg_type", "time", "area_id", "from", "to", "descr",
 SIGNAL_MESSAGE = StructType([StructField(w, _SIGNAL_FIELDS) for w in SIGNAL_WRAPPERS])
 
 # Timetable line: one object whose single key is the record kind.
-SCHEDULE_STOP = _strings("tiploc_code", "public_departure", "public_arrival", "platform")
+SCHEDULE_STOP = _strings("tiploc_code", "public_departure", "public_arrival", "platform", "arrival", "departure")
 SCHEDULE_SEGMENT = StructType([
     StructField("CIF_power_type", StringType()),
     StructField("CIF_train_class", StringType()),

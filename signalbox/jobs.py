@@ -122,6 +122,11 @@ def daily_timetable(spark: SparkSession, base: str) -> DataFrame:
     return timetable.daily_timetable(RailInputs(spark, base).timetable_lines, *TIMETABLE_DAYS)
 
 
+def linked_trains(spark: SparkSession, base: str) -> DataFrame:
+    inputs = RailInputs(spark, base)
+    return timetable.linked_trains(inputs.timetable_lines, *TIMETABLE_DAYS, inputs.stored)
+
+
 def platform_conflicts(spark: SparkSession, base: str) -> DataFrame:
     return timetable.platform_conflicts(RailInputs(spark, base).timetable_lines, *TIMETABLE_DAYS)
 

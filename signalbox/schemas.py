@@ -62,7 +62,10 @@ SCHEDULE_RECORD = StructType([
 ])
 TIPLOC_RECORD = _strings("transaction_type", "tiploc_code", "nalco", "naloc", "stanox", "crs_code",
                          "description", "tps_description")
+ASSOCIATION_RECORD = _strings("transaction_type", "main_train_uid", "assoc_train_uid", "assoc_start_date", "assoc_end_date",
+                              "assoc_days", "date_indicator", "location", "CIF_stp_indicator")
 TIMETABLE_LINE = StructType([
+    StructField("JsonAssociationV1", ASSOCIATION_RECORD),
     StructField("JsonScheduleV1", SCHEDULE_RECORD),
     StructField("TiplocV1", TIPLOC_RECORD),
 ])

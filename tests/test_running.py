@@ -58,3 +58,14 @@ def test_forecast_without_past_journeys(spark, trips):
     known = running.journeys(act.feed_messages(feed(spark, [(instant(9), report("t", 0, "P", "DEPARTURE", 4),
                                                              report("t", 9, "Q", late=8, train_terminated="true"))])))
     assert running.forecast_arrival_delay(known, instant(5)).select(F.col("predicted_delay")).first()[0] == 4.0
+
+
+def test_a_berth_belongs_to_the_place_where_most_trains_report(spark):
+    step = lambda minute, second=0, berth="0001", name="1A23", kind="CA": (kind, instant(5, 10, minute).replace(second=second), "EA", berth, name)
+    steps = spark.createDataFrame([step(0), step(0), step(30, kind="CC"), step(50), step(5, berth="0002", name="9Z99"), step(7, kind="CB")],
+                                  "msg_type string, time timestamp, area_id string, to_berth string, description string")
+    messages = act.feed_messages(feed(spark, [
+        (instant(6), report("111A23M1", 1, "22222"), report("111A23M1", 0, "00000"), report("111A23M2", 0, "22222"),
+         report("111A23M1", 29, "11111"), report("111A23M1", 31, "22222"), report("111A23M1", 52, "33333"), report("111a23M1", 0, "33333"))]))
+    rows = running.berth_locations(steps, messages).collect()
+    assert [tuple(r) for r in rows] == [("EA", "0001", "22222", 2, 2 / 3)]

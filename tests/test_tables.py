@@ -95,3 +95,17 @@ def test_keyed_json_reason_file(spark, scratch):
     got = [(r["canx_reason_code"], r["canx_reason"], r["line_no"])
            for r in files.read_keyed_json_lines(spark, folder).orderBy("line_no").collect()]
     assert got == [("M1", "Signal – failure", 0), ("M2", "Crew", 2)]
+
+
+def test_places_that_share_a_code_and_places_in_the_sea(spark):
+    from signalbox.plans.audits import offshore_locations
+    from signalbox.plans.lookups import locations_with_order, stanox_location_lists
+    rows = [("B", "Second", "123", "51.55", "-0.11", 2), ("A", "First", "00123", "51.55", "-0.15", 1), ("A", "Renamed", "123", "51.5", "0", 3),
+            ("C", "", None, "", "x", 4), ("D", "", "0", "-0.01", "0.01", 5)]
+    lines = spark.createDataFrame(rows, "tiploc string, name string, stanox string, latitude string, longitude string, line_no long") \
+        .selectExpr("*", "name description", *[f"'' {c}" for c in ("location_id", "crs", "nlc", "notes", "isOffNetwork", "timingPointType")])
+    located = locations_with_order(lines)
+    lists = [(r.stanox, [x.tiploc for x in r.locations], r.n_locations) for r in stanox_location_lists(located).collect()]
+    assert lists == [("00123", ["B", "A"], 2)]  # the last line of A counts, and comes after B
+    land = spark.createDataFrame([(515, -2), (515, 0)], "lat_cell int, lon_cell int")
+    assert [(r.tiploc, r.name) for r in offshore_locations(located, land).collect()] == [("D", "*")]

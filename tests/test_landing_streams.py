@@ -5,11 +5,12 @@ import json
 
 import pytest
 
-from rail import activation, feed, instant, message, schedule, stop, timetable
+from rail import activation, feed, instant, message, millis, schedule, stop, timetable
 from signalbox.plans.lookups import toc_codes
 from signalbox.sources.files import read_lookup_csv
 from signalbox.streaming.common import run_to_end
 from signalbox.streaming.deduplicate import start_deduplication
+from signalbox.streaming.overdue import OverdueTrains, start_overdue_trains
 from signalbox.streaming.refresh import TimetableRefresh, start_timetable_refresh
 from signalbox.streaming.timetable_files import TimetableFiles, start_timetable_files
 
@@ -88,3 +89,21 @@ def test_later_timetable_files_replace_earlier_lines(spark, tmp_path, scratch, p
         run_to_end(start_timetable_files(spark, str(folder), job, f"{scratch}/checkpoint", per_batch))
     assert {(r.schedule_key[0], r.destination_tiploc_code) for r in job.schedule().collect()} == {("U", "Y"), ("V", "Z")}
     assert [r.description for r in job.tiploc().collect()] == ["new"]
+
+
+def test_a_late_report_withdraws_an_alert(spark, scratch):
+    def report(train, minute, run, place="A"):
+        return message("0003", train, actual_timestamp=millis(instant(5, 8, minute)), next_report_run_time=run, loc_stanox=place)
+
+    records = feed(spark, [
+        (instant(5, 8), report("t", 0, "5"), report("t", 20, "5"), report("u", 0, "5"), report("v", 0, "x"), report("w", 0, "60")),
+        (instant(5, 9), message("0002", "u", canx_timestamp=millis(instant(5, 8, 30)))),
+        (instant(5, 8, 59), report("t", 5, "9", "late")), (instant(5, 8, 58), report("t", 20, "5", "B"))])
+    job, seen = OverdueTrains(spark, f"{scratch}/tables"), []
+    for first, end in ((0, 2), (2, 3), (3, 4)):
+        records.where(f"offset >= {first} and offset < {end}").write.mode("append").parquet(f"{scratch}/feed")
+        run_to_end(start_overdue_trains(spark, f"{scratch}/feed", job, f"{scratch}/checkpoint"))
+        seen.append({(r.train_id, r.last_report_at.minute, r.loc_stanox, r.resumed_at and r.resumed_at.minute) for r in job.alerts().collect()})
+    assert seen[0] == {("t", 0, "A", 20), ("t", 20, "A", None), ("u", 0, "A", 30)}
+    assert seen[1] == {("t", 5, "late", 20), ("t", 20, "A", None), ("u", 0, "A", 30)}
+    assert seen[2] == {("t", 5, "late", 20), ("t", 20, "B", None), ("u", 0, "A", 30)}

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from signalbox.functions.scalars import is_json_object_text, json_elements, text_elements
+from signalbox.functions.scalars import is_json_object_text, json_elements, json_exists, text_elements
 
 
 def unnest_messages(feed: DataFrame, schema: StructType, text: str = "text",
@@ -79,7 +79,7 @@ def flatten_variants(df: DataFrame, spec: dict[str, Sequence[tuple[str, Column]]
     for name, options in spec.items():
         expr = None
         for wrapper, value in options:
-            present = F.col(wrapper).isNotNull()
+            present = json_exists(wrapper)
             if keys:
                 present = present | F.array_contains(F.col(keys), wrapper.rpartition(".")[2])
             expr = F.when(present, value) if expr is None else expr.when(present, value)

@@ -20,6 +20,7 @@ from signalbox.functions.scalars import (
 )
 from signalbox.operators.conform import conform
 from signalbox.operators.keyed import collect_by_key, first_by_key, latest_by_key
+from signalbox.operators.messages import exclude_value, select_record_kind
 from signalbox.operators.temporal import next_in_key
 from signalbox.schemas import (
     CANCELLATION_REASON_COLUMNS, LOCATIONS_COLUMNS, SCHEDULE_COLUMNS, TIMETABLE_LINE, TIPLOC_COLUMNS,
@@ -55,7 +56,7 @@ def locations(location_rows: DataFrame) -> DataFrame:
 
 
 def _real_stanox(located: DataFrame) -> DataFrame:
-    return located.where(F.col("stanox") != "00000")
+    return exclude_value(located, "stanox", "00000")
 
 
 def locations_by_stanox(located: DataFrame) -> DataFrame:
@@ -130,8 +131,7 @@ def timetable_kinds(lines: DataFrame) -> DataFrame:
 def full_file_records(lines: DataFrame, kind: str) -> DataFrame:
     """``landed_at``, ``line_no`` and record ``r`` of the full timetable's records of one kind."""
     recs = timetable_records(lines.where(F.col("source_file") == codes.FULL_TIMETABLE_FILE))
-    return recs.where(F.col(f"record.{kind}").isNotNull()).select(
-        "landed_at", "line_no", F.col(f"record.{kind}").alias("r"))
+    return select_record_kind(recs, kind).select("landed_at", "line_no", F.col(kind).alias("r"))
 
 
 def schedule_columns(schedule_record: str = "r") -> list:

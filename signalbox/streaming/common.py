@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from signalbox.sources.logs import read_feed
+
 
 def file_stream(spark: SparkSession, source: str, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream over files landing in folder ``source``; the schema is taken from what has landed."""
-    schema = spark.read.format(fmt).load(source).schema
-    reader = spark.readStream.format(fmt).schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(source)
+    options = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
+    return read_feed(spark, source, streaming=True, fmt=fmt, options=options)
 
 
 def with_trigger(writer: DataStreamWriter, available_now: bool = True,

@@ -16,20 +16,26 @@ starts (``valid_to``). That step is a window over the versions alone,
 partitioned by key *and* a time bucket, plus a small per-key window over
 bucket starts, so one key with a large share of the versions is still spread
 over many tasks. Facts then meet versions in an equi-join on the key with a
-range condition. Each fact meets only the versions of its own key, at most
-one of which can satisfy the condition, and adaptive execution splits a
-skewed key's fact partition across tasks (versions per key are few).
+range condition that at most one version satisfies. A key with many versions
+is cut into slices of time first, and the join takes the slice as a second key:
+a fact is compared with the few versions of its slice, and the rows of the key
+spread over as many tasks as it has slices.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _VK, _VT, _TO = "_v_key", "_v_time", "_v_valid_to"
 
+# A key with more versions than this is cut into slices of time.
+SLICE_ABOVE = 64
+# Busy keys are broadcast up to this number; each takes four numbers or short texts.
+BROADCAST_KEYS = 100_000
+
 
 def next_in_key(rows: DataFrame, key: str, time: str, order: Sequence[str] = (),
                 carry: Sequence[str] = (), bucket_seconds: int | None = 3600,
@@ -84,11 +90,42 @@ def _is_numeric(df: DataFrame, column: str) -> bool:
     return df.schema[column].dataType.typeName() in ("long", "integer", "short", "byte")
 
 
+def cut_busy_keys(versions: DataFrame, slice_above: int = SLICE_ABOVE) -> DataFrame:
+    """Keys with more than ``slice_above`` versions: first and last start, and the number of slices between them.
+
+    The slices of a key are equally long, and there is one for every quarter of
+    ``slice_above`` versions.
+    """
+    n = F.count(F.lit(1))
+    return (versions.groupBy(F.col(_VK).alias("_busy_key"))
+            .agg(F.min(_VT).alias("_first"), F.max(_VT).alias("_last"),
+                 F.ceil(n * 4 / F.lit(slice_above)).alias("_slices"), n.alias("_versions"))
+            .where((F.col("_versions") > slice_above) & (F.col("_first") < F.col("_last"))).drop("_versions"))
+
+
+def _slice_of(time: Column) -> Column:
+    """The slice a time falls in; 0 before the first version, and for keys that are not cut."""
+    return F.coalesce(F.width_bucket(time, F.col("_first"), F.col("_last"), F.col("_slices")), F.lit(0).cast("long"))
+
+
+def with_slices(facts: DataFrame, versions: DataFrame, fact_key: str, fact_time: Column,
+                 busy: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Facts with their ``_f_slice``; versions once for every ``_v_slice`` in which they are current."""
+    facts = (facts.join(busy, F.col(fact_key) == F.col("_busy_key"), "left")
+             .withColumn("_f_slice", _slice_of(fact_time)).drop(*busy.columns))
+    until = F.when(F.col("_slices").isNull(), F.lit(0)) \
+        .when(F.col(_TO).isNull(), F.col("_slices") + 1).otherwise(_slice_of(F.col(_TO) - 1))
+    versions = (versions.join(busy, F.col(_VK) == F.col("_busy_key"), "left")
+                .withColumn("_v_slice", F.explode(F.sequence(_slice_of(F.col(_VT)), until))).drop(*busy.columns))
+    return facts, versions
+
+
 def as_of_join(facts: DataFrame, versions: DataFrame, fact_key: str, fact_time: str,
                version_key: str, version_time: str, order: Sequence[str] = (),
                payload: Sequence[str] | None = None, name: str = "version",
                how: str = "inner", ttl_seconds: int | None = None,
-               bucket_seconds: int | None = 3600, direction: str = "backward") -> DataFrame:
+               bucket_seconds: int | None = 3600, direction: str = "backward",
+               slice_above: int = SLICE_ABOVE) -> DataFrame:
     """Attach to each fact, as struct ``name``, the version current at ``fact_time``.
 
     ``how`` is ``"inner"`` (facts without a version are dropped) or
@@ -100,6 +137,10 @@ def as_of_join(facts: DataFrame, versions: DataFrame, fact_key: str, fact_time:
 
     ``direction="forward"`` matches the *earliest* version at or after the
     fact's time instead (ties: the first in order).
+
+    Keys with more than ``slice_above`` versions are joined by slices of time.
+    Whether there are any is counted when this is called, since the versions
+    of most tables need no second key and their facts no extra step.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
@@ -118,13 +159,19 @@ def as_of_join(facts: DataFrame, versions: DataFrame, fact_key: str, fact_time:
                  *[(F.col(o) * sign if sign < 0 else F.col(o)).alias(a) for o, a in zip(order, order_aliases)],
                  F.struct(*[F.col(c) for c in payload],
                           F.col(version_time).alias("version_time")).alias(name)))
-    v = validity_intervals(v, _VK, _VT, order_aliases, bucket_seconds, valid_to=_TO).drop(*order_aliases)
+    busy = cut_busy_keys(v, slice_above)
+    busy_keys = busy.limit(BROADCAST_KEYS + 1).count()
+    v = (validity_intervals(v, _VK, _VT, order_aliases, bucket_seconds, valid_to=_TO).drop(*order_aliases)
+         .where(F.col(_TO).isNull() | (F.col(_TO) > F.col(_VT))))
     ft = F.unix_micros(F.col(fact_time)) * sign
     cond = ((F.col(fact_key) == F.col(_VK)) & (ft >= F.col(_VT))
             & (F.col(_TO).isNull() | (ft < F.col(_TO))))
     if ttl_seconds is not None:
         cond = cond & (ft - F.col(_VT) <= F.lit(ttl_seconds * 1_000_000))
-    return facts.join(v, cond, how).drop(_VK, _VT, _TO)
+    if busy_keys:
+        facts, v = with_slices(facts, v, fact_key, ft, F.broadcast(busy) if busy_keys <= BROADCAST_KEYS else busy)
+        cond = cond & (F.col("_f_slice") == F.col("_v_slice"))
+    return facts.join(v, cond, how).drop(_VK, _VT, _TO, "_f_slice", "_v_slice")
 
 
 def temporal_join(facts: DataFrame, versions: DataFrame, on: str | tuple[str, str], time: str | tuple[str, str],

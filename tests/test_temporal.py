@@ -7,7 +7,11 @@ import io
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from signalbox.operators.temporal import as_of_join, temporal_join, temporal_left_join
+from pyspark.sql import functions as F
+
+from signalbox.operators.temporal import (
+    with_slices, as_of_join, cut_busy_keys, temporal_join, temporal_left_join, validity_intervals,
+)
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -80,8 +84,8 @@ minutes = st.one_of(st.none(), st.integers(0, 600))
 @settings(max_examples=15, deadline=None)
 @given(facts=st.lists(st.tuples(keys, minutes), max_size=12),
        versions=st.lists(st.tuples(keys, minutes, st.integers(0, 3)), max_size=10),
-       bucket=st.sampled_from([None, 60, 3600]))
-def test_matches_brute_force(spark, facts, versions, bucket):
+       bucket=st.sampled_from([None, 60, 3600]), slice_above=st.sampled_from([1, 3, 64]))
+def test_matches_brute_force(spark, facts, versions, bucket, slice_above):
     vrows = [(k, m, o, f"v{i}") for i, (k, m, o) in enumerate(versions)]
     expected = {}
     for i, (k, m) in enumerate(facts):
@@ -94,7 +98,7 @@ def test_matches_brute_force(spark, facts, versions, bucket):
         candidates = [v for v in vrows if best and v[0] == k and v[1] == best[0] and v[2] == best[1]]
         expected[i] = None if best is None else {c[3] for c in candidates}
     got = as_of_join(facts_df(spark, facts), versions_df(spark, vrows), "k", "ts", "k", "vt", ["o"], ["p"], "v",
-                     "left", bucket_seconds=bucket)
+                     "left", bucket_seconds=bucket, slice_above=slice_above)
     rows = got.collect()
     assert len(rows) == len(facts)
     for r in rows:
@@ -139,3 +143,23 @@ def test_shuffle_plan_with_a_hot_key_matches_brute_force(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_a_busy_key_is_not_compared_pair_by_pair(spark):
+    # One train holds a third of all facts and versions.
+    facts = [("busy", m) for m in range(2000)] + [(f"k{i % 400}", i) for i in range(4000)]
+    versions = [("busy", m, 0, f"b{m}") for m in range(0, 2000, 2)] + [(f"k{i % 400}", i, 0, f"v{i}") for i in range(2000)]
+    got = as_of_join(facts_df(spark, facts), versions_df(spark, versions), "k", "ts", "k", "vt", ["o"], ["p"], "v", "left")
+    found = matches(got)
+    for i, (k, m) in enumerate(facts):
+        want = f"b{m - m % 2}" if k == "busy" else f"v{min(m, m % 400 + 1600)}"
+        assert found[i] == want
+    # The rows that meet in the join: those of equal key and slice.
+    v = versions_df(spark, versions).select(F.col("k").alias("_v_key"), F.unix_micros("vt").alias("_v_time"))
+    v = validity_intervals(v, "_v_key", "_v_time", valid_to="_v_valid_to")
+    f = facts_df(spark, facts)
+    f, v = with_slices(f, v, "k", F.unix_micros("ts"), cut_busy_keys(v))
+    busy = v.where("_v_key = 'busy'")
+    assert busy.count() < 1.1 * 1000
+    pairs = f.join(busy, (F.col("k") == F.col("_v_key")) & (F.col("_f_slice") == F.col("_v_slice"))).count()
+    assert pairs < 2000 * 20

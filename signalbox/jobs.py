@@ -32,6 +32,7 @@ SCHEDULE_AS_OF = datetime(2026, 11, 5, 0, 0, 0, tzinfo=UTC)
 RETENTION_AS_OF = datetime(2026, 12, 5, 0, 0, 0, tzinfo=UTC)
 ACTIVATION_RETENTION_DAYS = 31
 STATE_TTL_SECONDS = 86_400
+SCHEDULE_BUCKETS = 6
 BOARD_AT = datetime(2026, 11, 5, 17, 0, 0, tzinfo=UTC)
 TIMETABLE_DAYS = date(2026, 11, 2), date(2026, 11, 9)
 EVENT_RETENTION_AS_OF = datetime(2026, 11, 13, 0, 0, 0, tzinfo=UTC)
@@ -42,11 +43,15 @@ FORECAST_FROM = datetime(2026, 11, 8, 0, 0, 0, tzinfo=UTC)
 # --- lookups -------------------------------------------------------------------
 
 def locations(spark: SparkSession, base: str) -> DataFrame:
-    return RailInputs(spark, base).locations
+    inputs = RailInputs(spark, base)
+    return inputs.stored(inputs.locations, "locations")
 
 
 def locations_by_stanox(spark: SparkSession, base: str) -> DataFrame:
-    return RailInputs(spark, base).by_stanox
+    """The lookup by STANOX, built from a finished copy of the locations and written to its own table."""
+    inputs = RailInputs(spark, base)
+    located = inputs.stored(inputs.located, "locations")
+    return inputs.stored(lookups.locations_by_stanox(located), "locations-by-stanox")
 
 
 def stanox_location_lists(spark: SparkSession, base: str) -> DataFrame:
@@ -54,11 +59,13 @@ def stanox_location_lists(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cancellation_reason(spark: SparkSession, base: str) -> DataFrame:
-    return RailInputs(spark, base).reasons
+    inputs = RailInputs(spark, base)
+    return inputs.stored(inputs.reasons, "cancellation-reason")
 
 
 def toc_codes(spark: SparkSession, base: str) -> DataFrame:
-    return RailInputs(spark, base).toc_codes
+    inputs = RailInputs(spark, base)
+    return inputs.stored(inputs.toc_codes, "toc-codes")
 
 
 def toc_code_conflicts(spark: SparkSession, base: str) -> DataFrame:
@@ -79,8 +86,17 @@ def location_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 # --- timetable -------------------------------------------------------------------
 
+def _write_schedule(spark: SparkSession, rows: DataFrame, out_dir: str, buckets: int) -> DataFrame:
+    """The schedule table under ``out_dir``, spread over ``buckets`` by its key in a database of its own."""
+    database = "signalbox_" + out_dir.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
+    create_database(spark, database, f"{out_dir}/_catalog")
+    write_bucketed(rows, f"{database}.schedule", "schedule_key", buckets, f"{out_dir}/schedule")
+    return spark.table(f"{database}.schedule")
+
+
 def schedule(spark: SparkSession, base: str) -> DataFrame:
-    return lookups.schedule(RailInputs(spark, base).schedule_versions)
+    versions = RailInputs(spark, base).schedule_versions
+    return _write_schedule(spark, lookups.schedule(versions), new_run_dir(spark, "schedule"), SCHEDULE_BUCKETS)
 
 
 def schedule_versions(spark: SparkSession, base: str) -> DataFrame:
@@ -92,7 +108,8 @@ def schedule_as_of(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tiploc(spark: SparkSession, base: str) -> DataFrame:
-    return lookups.tiploc(RailInputs(spark, base).timetable_lines)
+    inputs = RailInputs(spark, base)
+    return inputs.stored(lookups.tiploc(inputs.timetable_lines), "tiploc")
 
 
 def timetable_kinds(spark: SparkSession, base: str) -> DataFrame:
@@ -146,7 +163,7 @@ def planned_vs_actual(spark: SparkSession, base: str) -> DataFrame:
 # --- activations -----------------------------------------------------------------
 
 def train_activations(spark: SparkSession, base: str) -> DataFrame:
-    return act.train_activations(RailInputs(spark, base).history)
+    return act.train_activations(RailInputs(spark, base).stored_history)
 
 
 def current_activations(spark: SparkSession, base: str) -> DataFrame:
@@ -193,11 +210,13 @@ def train_movements(spark: SparkSession, base: str) -> DataFrame:
 
 
 def train_cancellations(spark: SparkSession, base: str) -> DataFrame:
-    return RailInputs(spark, base).cancellations
+    inputs = RailInputs(spark, base)
+    return inputs.stored(inputs.cancellations, "train-cancellations")
 
 
 def train_reinstatements(spark: SparkSession, base: str) -> DataFrame:
-    return RailInputs(spark, base).reinstatements
+    inputs = RailInputs(spark, base)
+    return inputs.stored(inputs.reinstatements, "train-reinstatements")
 
 
 def movement_board(spark: SparkSession, base: str) -> DataFrame:
@@ -393,14 +412,25 @@ def reference_data_load(spark: SparkSession, base: str) -> DataFrame:
     return load_reference_data(spark, base, new_run_dir(spark, "reference-data"))
 
 
-def backfill(spark: SparkSession, base: str, out_dir: str, schedule_buckets: int = 6) -> DataFrame:
+def _stored_by_type(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Messages written with files of their own for each known type, and read back.
+
+    A filter on the type then skips the files of the other types.
+    """
+    kind = F.col("msg.header.msg_type")
+    write_table(rows.withColumn("_type", F.when(kind.isin("0001", *events.EVENT_TYPES), kind)), path, ["_type"])
+    return spark.read.schema(rows.schema).parquet(path).drop("_type")
+
+
+def backfill(spark: SparkSession, base: str, out_dir: str, schedule_buckets: int = SCHEDULE_BUCKETS) -> DataFrame:
     """Rebuild every lookup and event table from the whole inputs in one batch run.
 
     Lookups are written first and read back, then the activation history,
     which the three event tables read back in turn: each later step scans a
     finished table instead of recomputing its lineage. The feed is parsed
-    once and kept for the activation and event steps. Every write replaces
-    its table, so a rerun leaves the same rows.
+    once: its messages and the enriched events are written by message type, so
+    each table reads only its own. Every write replaces its table, so a rerun
+    leaves the same rows.
     """
     inputs = RailInputs(spark, base)
     paths = {name: f"{out_dir}/{name}" for name in (
@@ -416,28 +446,21 @@ def backfill(spark: SparkSession, base: str, out_dir: str, schedule_buckets: int
     write_table(lookups.tiploc(inputs.timetable_lines), paths["tiploc"])
     write_table(inputs.schedule_versions, f"{out_dir}/_schedule_versions")
     versions = spark.read.parquet(f"{out_dir}/_schedule_versions")
-    database = "signalbox_" + out_dir.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
-    create_database(spark, database, f"{out_dir}/_catalog")
-    write_bucketed(lookups.schedule(versions), f"{database}.schedule", "schedule_key", schedule_buckets,
-                   paths["schedule"])
+    _write_schedule(spark, lookups.schedule(versions), out_dir, schedule_buckets)
 
     locs = spark.read.parquet(paths["locations"])
     by_stanox = spark.read.parquet(paths["locations_by_stanox"])
     tocs = spark.read.parquet(paths["toc_codes"])
     reasons = spark.read.parquet(paths["cancellation_reason"])
-    messages = inputs.messages.persist()
-    try:
-        history = act.activation_history(act.activation_messages(messages), versions, locs, by_stanox, tocs)
-        write_table(history, f"{out_dir}/_activation_history")
-        history = spark.read.parquet(f"{out_dir}/_activation_history")
-        write_table(act.train_activations(history), paths["train_activations"])
-        enriched = events.enriched_events(messages, history, by_stanox).persist()
-        write_table(events.movement_rows(enriched), paths["train_movements"])
-        write_table(events.cancellation_rows(enriched, reasons), paths["train_cancellations"])
-        write_table(events.reinstatement_rows(enriched), paths["train_reinstatements"])
-        enriched.unpersist()
-    finally:
-        messages.unpersist()
+    messages = _stored_by_type(spark, inputs.messages, f"{out_dir}/_messages")
+    history = act.activation_history(act.activation_messages(messages), versions, locs, by_stanox, tocs)
+    write_table(history, f"{out_dir}/_activation_history")
+    history = spark.read.parquet(f"{out_dir}/_activation_history")
+    write_table(act.train_activations(history), paths["train_activations"])
+    enriched = _stored_by_type(spark, events.enriched_events(messages, history, by_stanox), f"{out_dir}/_events")
+    write_table(events.movement_rows(enriched), paths["train_movements"])
+    write_table(events.cancellation_rows(enriched, reasons), paths["train_cancellations"])
+    write_table(events.reinstatement_rows(enriched), paths["train_reinstatements"])
     write_table(describers.train_describers(inputs.signal_feed), paths["train_describers"])
     return _counts(spark, paths)
 
@@ -449,24 +472,21 @@ def backfill_all_tables(spark: SparkSession, base: str) -> DataFrame:
 def write_event_tables(spark: SparkSession, base: str, out_dir: str, batch_id: int = 0) -> DataFrame:
     """Parse the movement feed once and write the three event tables together.
 
-    The parsed feed and its enrichment are persisted and shared by the three
-    writes; each write replaces the ``batch_id`` partition only, so running
-    the same batch again adds no rows.
+    The parsed feed and its enrichment are stored by message type and shared by
+    the three writes; each write replaces the ``batch_id`` partition only, so
+    running the same batch again adds no rows.
     """
     inputs = RailInputs(spark, base)
-    messages = inputs.messages.persist()
-    try:
-        history = act.activation_history(act.activation_messages(messages), inputs.schedule_versions,
-                                         inputs.locations, inputs.by_stanox, inputs.toc_codes)
-        enriched = events.enriched_events(messages, history, inputs.by_stanox).persist()
-        outs = {
-            "train_movements": events.movement_rows(enriched),
-            "train_cancellations": events.cancellation_rows(enriched, inputs.reasons),
-            "train_reinstatements": events.reinstatement_rows(enriched),
-        }
-        for name, df in outs.items():
-            write_append(df, f"{out_dir}/{name}", batch_id=batch_id)
-        enriched.unpersist()
-    finally:
-        messages.unpersist()
+    messages = _stored_by_type(spark, inputs.messages, f"{out_dir}/_messages")
+    history = inputs.stored(
+        act.activation_history(act.activation_messages(messages), inputs.stored_versions,
+                               inputs.locations, inputs.by_stanox, inputs.toc_codes), "activation-history")
+    enriched = _stored_by_type(spark, events.enriched_events(messages, history, inputs.by_stanox), f"{out_dir}/_events")
+    outs = {
+        "train_movements": events.movement_rows(enriched),
+        "train_cancellations": events.cancellation_rows(enriched, inputs.reasons),
+        "train_reinstatements": events.reinstatement_rows(enriched),
+    }
+    for name, df in outs.items():
+        write_append(df, f"{out_dir}/{name}", batch_id=batch_id)
     return _counts(spark, {name: f"{out_dir}/{name}" for name in outs})

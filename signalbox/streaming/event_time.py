@@ -4,11 +4,15 @@ Versions (activations) and facts (movement messages) of one train id meet in
 one keyed stateful processor. A fact is held in state until the watermark
 passes its arrival time; by then every activation that arrived at or before
 it has been seen (given the watermark delay), so the fact is matched to the
-latest such version and emitted. Versions that can no longer be matched are
-dropped from state: each key keeps the versions newer than the watermark and
-the newest older one.
+latest such version and emitted.
 
-Rows behind the watermark are discarded by Spark before the processor sees
+An activation may still come later than that. Versions carry no event time, so
+Spark never discards them, and released facts stay in state for a while: those
+that a late version changes are emitted again with a higher ``revision``.
+``latest_matches`` keeps the last revision of each fact. Each key keeps the
+versions of that period and the newest older one.
+
+Facts behind the watermark are discarded by Spark before the processor sees
 them. ``late_matches`` finds those facts by their log position and matches
 them against the stored history, so none is lost.
 """
@@ -17,25 +21,37 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from signalbox.operators.keyed import latest_by_key
 from signalbox.operators.messages import route_messages
 from signalbox.operators.temporal import temporal_left_join
 from signalbox.streaming.common import with_event_time
 
 VERSION_STATE = "t_us long, partition int, offset long, pos int, schedule_key string"
-FACT_STATE = "t_us long, partition int, offset long, pos int"
+# ``revision`` is -1 for a fact that was not matched yet.
+FACT_STATE = "t_us long, partition int, offset long, pos int, revision int"
 MATCH_SCHEMA = ("partition int, offset long, pos int, t_us long, train_id string, "
-                "activation_t_us long, schedule_key string, matched boolean")
+                "activation_t_us long, schedule_key string, matched boolean, revision int")
+CORRECTED_FOR_SECONDS = 86_400
 
-_MATCH_COLUMNS = ["partition", "offset", "pos", "t_us", "train_id", "activation_t_us", "schedule_key", "matched"]
+_MATCH_COLUMNS = ["partition", "offset", "pos", "t_us", "train_id", "activation_t_us", "schedule_key", "matched",
+                  "revision"]
 
 
 class AsOfProcessor(StatefulProcessor):
-    """Hold facts per key until the watermark passes them, then match the latest version."""
+    """Hold the facts of a key until the watermark passes them, then match each to its latest version.
+
+    A key has one timer: the arrival of its next fact to release or, when there is none, the
+    end of the period in which its released facts may be corrected.
+    """
+
+    def __init__(self, corrected_for_seconds: int = CORRECTED_FOR_SECONDS):
+        self.corrected_for_us = corrected_for_seconds * 1_000_000
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
@@ -43,49 +59,51 @@ class AsOfProcessor(StatefulProcessor):
         self.facts = handle.getListState("facts", FACT_STATE)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        for pdf in rows:
-            versions = pdf[pdf["kind"] == "v"]
-            facts = pdf[pdf["kind"] == "f"]
-            if len(versions):
-                self.versions.appendList([
-                    (int(r.t_us), int(r.partition), int(r.offset), int(r.pos), r.schedule_key)
-                    for r in versions.itertuples()])
-            if len(facts):
-                self.facts.appendList([(int(r.t_us), int(r.partition), int(r.offset), int(r.pos))
-                                       for r in facts.itertuples()])
-                for t_us in set(int(t) for t in facts["t_us"]):
-                    self.handle.registerTimer(-(-t_us // 1000))
-        return iter([])
+        new = pd.concat(list(rows))
+        columns = ["t_us", "partition", "offset", "pos"]
+        versions = [(*map(int, r[:4]), r[4]) for r in
+                    new.loc[new["kind"] == "v", [*columns, "schedule_key"]].itertuples(index=False)]
+        facts = [(*map(int, r), -1) for r in new.loc[new["kind"] == "f", columns].itertuples(index=False)]
+        return self._release(key[0], versions, facts, timerValues.getCurrentWatermarkInMs() * 1000)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        watermark_us = timerValues.getCurrentWatermarkInMs() * 1000
-        train_id = key[0]
-        versions = sorted(self.versions.get()) if self.versions.exists() else []
-        facts = list(self.facts.get()) if self.facts.exists() else []
-        ready = [f for f in facts if f[0] <= watermark_us]
-        held = [f for f in facts if f[0] > watermark_us]
-        out = []
-        for t_us, partition, offset, pos in ready:
-            match = None
-            for v in versions:
-                if v[0] <= t_us:
-                    match = v
-                else:
-                    break
-            out.append((partition, offset, pos, t_us, train_id, match[0] if match else None,
-                        match[4] if match else None, match is not None))
-        if held:
-            self.facts.put(held)
-        else:
-            self.facts.clear()
-        older = [v for v in versions if v[0] <= watermark_us]
-        keep = older[-1:] + [v for v in versions if v[0] > watermark_us]
-        if keep:
-            self.versions.put(keep)
-        else:
-            self.versions.clear()
+        return self._release(key[0], [], [], timerValues.getCurrentWatermarkInMs() * 1000)
+
+    def _release(self, train_id: str, new_versions: list, new_facts: list, watermark: int) -> Iterator[pd.DataFrame]:
+        """Emit the facts that the watermark has passed and those that new versions change."""
+        versions = sorted([*map(tuple, self.versions.get()), *new_versions], key=lambda v: v[:4])
+        facts = [*map(tuple, self.facts.get()), *new_facts]
+        late = {v[:4] for v in new_versions}
+        # The last version that is not after the fact.
+        current = np.searchsorted([v[0] for v in versions], [f[0] for f in facts], side="right") - 1
+        out, kept = [], []
+        for (*fact, revision), at in zip(facts, current):
+            match = versions[at] if at >= 0 else None
+            if fact[0] <= watermark and (revision < 0 or (match and match[:4] in late)):
+                revision += 1
+                out.append((*fact[1:], fact[0], train_id, match and match[0], match and match[4], match is not None, revision))
+            if revision < 0 or fact[0] > watermark - self.corrected_for_us:
+                kept.append((*fact, revision))
+        since = watermark - self.corrected_for_us
+        older = sum(v[0] <= since for v in versions)
+        self._keep(self.versions, versions[max(older - 1, 0):])
+        self._keep(self.facts, kept)
+        self._set_timer([f[0] for f in kept if f[4] < 0], [f[0] + self.corrected_for_us for f in kept])
         if out:
-            yield pd.DataFrame(out, columns=_MATCH_COLUMNS)
+            yield pd.DataFrame(out, columns=_MATCH_COLUMNS).astype({"activation_t_us": "Int64"})
+
+    @staticmethod
+    def _keep(state, rows: list) -> None:
+        if rows:
+            state.put(rows)
+        else:
+            state.clear()
+
+    def _set_timer(self, releases: list[int], ends: list[int]) -> None:
+        for timer in list(self.handle.listTimers()):
+            self.handle.deleteTimer(timer[0] if isinstance(timer, tuple) else timer)
+        if releases or ends:
+            self.handle.registerTimer(-(-(min(releases) if releases else max(ends)) // 1000))
 
     def close(self) -> None:
         pass
@@ -99,28 +117,37 @@ def tagged_versions_and_facts(history: DataFrame, messages: DataFrame) -> DataFr
         F.lit("f").alias("kind"), F.col("msg.body.train_id").alias("train_id"),
         F.unix_micros("rowtime").alias("t_us"), "partition", "offset", F.col("pos").cast("int").alias("pos"),
         F.lit(None).cast("string").alias("schedule_key"))
-    return versions.unionByName(facts).withColumn("event_time", F.timestamp_micros("t_us"))
+    return versions.unionByName(facts).withColumn(
+        "event_time", F.when(F.col("kind") == "f", F.timestamp_micros("t_us")))
 
 
-def stream_as_of_matches(tagged: DataFrame, delay: str) -> DataFrame:
+def stream_as_of_matches(tagged: DataFrame, delay: str,
+                         corrected_for_seconds: int = CORRECTED_FOR_SECONDS) -> DataFrame:
     """Match each fact to its key's latest version at or before it, once the watermark passes it.
 
+    A version that comes after that emits the facts it changes again, as long as they are not older
+    than ``corrected_for_seconds`` at the watermark; read the output through ``latest_matches``.
     Facts without a train id can never match and would all share one state, so they are left to
     ``late_matches``.
     """
     matched = (with_event_time(tagged.where(F.col("train_id").isNotNull()), delay, "event_time")
                .groupBy("train_id")
-               .transformWithStateInPandas(AsOfProcessor(), MATCH_SCHEMA, "Append", "EventTime"))
+               .transformWithStateInPandas(AsOfProcessor(corrected_for_seconds), MATCH_SCHEMA, "Append", "EventTime"))
     return matched.select("partition", "offset", "pos", F.timestamp_micros("t_us").alias("rowtime"), "train_id",
                           F.timestamp_micros("activation_t_us").alias("activation_rowtime"), "schedule_key",
-                          "matched")
+                          "matched", "revision")
+
+
+def latest_matches(matches: DataFrame) -> DataFrame:
+    """The stream's output with only the last revision of each fact."""
+    return latest_by_key(matches, ["partition", "offset", "pos"], "revision").drop("revision")
 
 
 def late_matches(messages: DataFrame, history: DataFrame, matches: DataFrame) -> DataFrame:
     """Matches of the movement facts in ``messages`` that the stream's output ``matches`` lacks.
 
     Run it over the log positions that the stream has finished with; the columns are those of
-    ``stream_as_of_matches``.
+    ``latest_matches``.
     """
     facts = (route_messages(messages, "0003")
              .select("partition", "offset", F.col("pos").cast("int").alias("pos"), "rowtime",

@@ -7,9 +7,9 @@ from signalbox.plans import activations as act
 from signalbox.plans import events, lookups
 from signalbox.plans.describers import train_describers
 from signalbox.sinks.tables import write_append
-from signalbox.streaming.common import run_to_end
+from signalbox.streaming.common import keep_state_on_disk, run_to_end
 from signalbox.streaming.describers import start_describer_stream
-from signalbox.streaming.event_time import late_matches, stream_as_of_matches
+from signalbox.streaming.event_time import late_matches, latest_matches, stream_as_of_matches
 from signalbox.streaming.live import LiveEnrichment, LiveLookups, start_live_enrichment
 from signalbox.streaming.schedule import current_schedule, schedule_upsert_step, start_schedule_stream
 from signalbox.streaming.windows import current_late_counts, start_late_movements_hourly
@@ -164,6 +164,33 @@ def test_facts_without_a_train_id_take_no_state(spark, scratch):
     assert [(r["offset"], r["schedule_key"]) for r in found] == [(2, "key")]
 
 
+def test_a_late_activation_corrects_earlier_matches(spark, scratch):
+    def minute(m):
+        return T0 + dt.timedelta(minutes=m)
+
+    # Made-up rows in three deliveries; the day's end in the first moves the watermark past its facts.
+    deliveries = [
+        [("v", "T1", minute(0), 1, "first"), ("f", "T1", minute(5), 2, None), ("f", "T1", minute(20), 3, None),
+         ("f", "T2", minute(20), 4, None), ("f", "end", minute(1440), 5, None)],
+        [("f", "end", minute(1441), 6, None)],
+        [("v", "T1", minute(10), 7, "late"), ("v", "T2", minute(20), 8, "late"), ("v", "T2", minute(21), 9, "later"),
+         ("f", "end", minute(1442), 10, None)],
+    ]
+    keep_state_on_disk(spark)
+    for rows in deliveries:
+        tagged = spark.createDataFrame(rows, "kind string, train_id string, at timestamp, offset long, schedule_key string") \
+            .selectExpr("* except (at)", "unix_micros(at) t_us", "0 partition", "1 pos", "if(kind = 'f', at, null) event_time")
+        land(tagged, f"{scratch}/in")
+        matches = stream_as_of_matches(spark.readStream.schema(tagged.schema).parquet(f"{scratch}/in"), "6 hours", 2 * 86_400)
+        run_to_end(matches.writeStream.format("parquet").option("path", f"{scratch}/out")
+                   .option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start())
+    written = spark.read.parquet(f"{scratch}/out").where("train_id <> 'end'")
+    assert sorted((r["offset"], r["revision"], r["schedule_key"]) for r in written.collect()) == \
+        [(2, 0, "first"), (3, 0, "first"), (3, 1, "late"), (4, 0, None), (4, 1, "late")]
+    assert sorted((r["offset"], r["schedule_key"]) for r in latest_matches(written).collect()) == \
+        [(2, "first"), (3, "late"), (4, "late")]
+
+
 def test_schedule_stream_replay_adds_nothing(spark, scratch):
     lines = [{"JsonScheduleV1": {"CIF_train_uid": f"U{i}", "schedule_start_date": "2026-11-02",
                                  "CIF_stp_indicator": "P", "train_status": "P"}} for i in range(4)]

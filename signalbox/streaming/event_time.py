@@ -23,11 +23,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from signalbox.operators.keyed import latest_by_key
 from signalbox.operators.messages import route_messages
 from signalbox.operators.temporal import temporal_left_join
 from signalbox.streaming.common import with_event_time
@@ -46,8 +45,8 @@ _MATCH_COLUMNS = ["partition", "offset", "pos", "t_us", "train_id", "activation_
 class AsOfProcessor(StatefulProcessor):
     """Hold the facts of a key until the watermark passes them, then match each to its latest version.
 
-    A key has one timer: the arrival of its next fact to release or, when there is none, the
-    end of the period in which its released facts may be corrected.
+    A timer wakes a key when its next fact is due and, when none is left, at the end of the
+    period in which its released facts may be corrected.
     """
 
     def __init__(self, corrected_for_seconds: int = CORRECTED_FOR_SECONDS):
@@ -64,7 +63,15 @@ class AsOfProcessor(StatefulProcessor):
         versions = [(*map(int, r[:4]), r[4]) for r in
                     new.loc[new["kind"] == "v", [*columns, "schedule_key"]].itertuples(index=False)]
         facts = [(*map(int, r), -1) for r in new.loc[new["kind"] == "f", columns].itertuples(index=False)]
-        return self._release(key[0], versions, facts, timerValues.getCurrentWatermarkInMs() * 1000)
+        watermark = timerValues.getCurrentWatermarkInMs() * 1000
+        if min(row[0] for row in [*versions, *facts]) <= watermark:
+            return self._release(key[0], versions, facts, watermark)
+        if versions:
+            self.versions.appendList(versions)
+        if facts:
+            self.facts.appendList(facts)
+            self._wake_at(min(f[0] for f in facts))
+        return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         return self._release(key[0], [], [], timerValues.getCurrentWatermarkInMs() * 1000)
@@ -76,11 +83,16 @@ class AsOfProcessor(StatefulProcessor):
         late = {v[:4] for v in new_versions}
         # The last version that is not after the fact.
         current = np.searchsorted([v[0] for v in versions], [f[0] for f in facts], side="right") - 1
+        matches = [versions[at] if at >= 0 else None for at in current]
+        # Copies of a fact share their revision, so that all of them outlive earlier ones.
+        revisions = {}
+        for (*fact, revision), match in zip(facts, matches):
+            if revision >= 0:
+                revisions[tuple(fact)] = revision + (match is not None and match[:4] in late)
         out, kept = [], []
-        for (*fact, revision), at in zip(facts, current):
-            match = versions[at] if at >= 0 else None
-            if fact[0] <= watermark and (revision < 0 or (match and match[:4] in late)):
-                revision += 1
+        for (*fact, before), match in zip(facts, matches):
+            revision = revisions.get(tuple(fact), 0) if fact[0] <= watermark else before
+            if revision != before:
                 out.append((*fact[1:], fact[0], train_id, match and match[0], match and match[4], match is not None, revision))
             if revision < 0 or fact[0] > watermark - self.corrected_for_us:
                 kept.append((*fact, revision))
@@ -88,7 +100,9 @@ class AsOfProcessor(StatefulProcessor):
         older = sum(v[0] <= since for v in versions)
         self._keep(self.versions, versions[max(older - 1, 0):])
         self._keep(self.facts, kept)
-        self._set_timer([f[0] for f in kept if f[4] < 0], [f[0] + self.corrected_for_us for f in kept])
+        if kept:
+            held = [f[0] for f in kept if f[4] < 0]
+            self._wake_at(min(held) if held else max(f[0] for f in kept) + self.corrected_for_us)
         if out:
             yield pd.DataFrame(out, columns=_MATCH_COLUMNS).astype({"activation_t_us": "Int64"})
 
@@ -99,11 +113,8 @@ class AsOfProcessor(StatefulProcessor):
         else:
             state.clear()
 
-    def _set_timer(self, releases: list[int], ends: list[int]) -> None:
-        for timer in list(self.handle.listTimers()):
-            self.handle.deleteTimer(timer[0] if isinstance(timer, tuple) else timer)
-        if releases or ends:
-            self.handle.registerTimer(-(-(min(releases) if releases else max(ends)) // 1000))
+    def _wake_at(self, t_us: int) -> None:
+        self.handle.registerTimer(-(-t_us // 1000))
 
     def close(self) -> None:
         pass
@@ -139,8 +150,9 @@ def stream_as_of_matches(tagged: DataFrame, delay: str,
 
 
 def latest_matches(matches: DataFrame) -> DataFrame:
-    """The stream's output with only the last revision of each fact."""
-    return latest_by_key(matches, ["partition", "offset", "pos"], "revision").drop("revision")
+    """The stream's output with only the last revision of each fact; a fact delivered twice stays twice."""
+    last = F.max("revision").over(Window.partitionBy("partition", "offset", "pos"))
+    return matches.withColumn("_last", last).where("revision = _last").drop("revision", "_last")
 
 
 def late_matches(messages: DataFrame, history: DataFrame, matches: DataFrame) -> DataFrame:

@@ -165,13 +165,14 @@ def test_facts_without_a_train_id_take_no_state(spark, scratch):
 
 
 def test_a_late_activation_corrects_earlier_matches(spark, scratch):
+    """Each copy of a fact that was delivered twice is corrected."""
     def minute(m):
         return T0 + dt.timedelta(minutes=m)
 
     # Made-up rows in three deliveries; the day's end in the first moves the watermark past its facts.
     deliveries = [
         [("v", "T1", minute(0), 1, "first"), ("f", "T1", minute(5), 2, None), ("f", "T1", minute(20), 3, None),
-         ("f", "T2", minute(20), 4, None), ("f", "end", minute(1440), 5, None)],
+         ("f", "T1", minute(20), 3, None), ("f", "T2", minute(20), 4, None), ("f", "end", minute(1440), 5, None)],
         [("f", "end", minute(1441), 6, None)],
         [("v", "T1", minute(10), 7, "late"), ("v", "T2", minute(20), 8, "late"), ("v", "T2", minute(21), 9, "later"),
          ("f", "end", minute(1442), 10, None)],
@@ -185,10 +186,10 @@ def test_a_late_activation_corrects_earlier_matches(spark, scratch):
         run_to_end(matches.writeStream.format("parquet").option("path", f"{scratch}/out")
                    .option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start())
     written = spark.read.parquet(f"{scratch}/out").where("train_id <> 'end'")
-    assert sorted((r["offset"], r["revision"], r["schedule_key"]) for r in written.collect()) == \
-        [(2, 0, "first"), (3, 0, "first"), (3, 1, "late"), (4, 0, None), (4, 1, "late")]
+    assert sorted((r["offset"], r["revision"], r["schedule_key"] or "") for r in written.collect()) == \
+        [(2, 0, "first"), (3, 0, "first"), (3, 0, "first"), (3, 1, "late"), (3, 1, "late"), (4, 0, ""), (4, 1, "late")]
     assert sorted((r["offset"], r["schedule_key"]) for r in latest_matches(written).collect()) == \
-        [(2, "first"), (3, "late"), (4, "late")]
+        [(2, "first"), (3, "late"), (3, "late"), (4, "late")]
 
 
 def test_schedule_stream_replay_adds_nothing(spark, scratch):

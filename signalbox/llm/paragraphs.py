@@ -70,10 +70,10 @@ class Sketches:
             np.add.at(self.keys, place, keys * factor)
             np.add.at(self.checks, place, _mix(keys, 7) * factor)
 
-    def peel(self) -> tuple[np.ndarray, np.ndarray]:
-        """Recovered differences of each text, and whether its table came out empty."""
+    def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The recovered digests (text, digest, sign), and whether each text's table came out empty."""
         owner_of = np.repeat(np.arange(len(self.cells)), self.cells)
-        recovered = np.zeros(len(self.cells), np.int64)
+        recovered = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
         while True:
             single = np.flatnonzero(np.abs(self.count) == 1)
             sign = self.count[single]
@@ -85,9 +85,10 @@ class Sketches:
             _, first = np.unique(np.stack([owner.astype(np.uint64), key]), axis=1, return_index=True)
             owner, key, sign = owner[first], key[first], sign[first]
             self.add(owner, key, -sign)
-            recovered += np.bincount(owner, minlength=len(self.cells))
+            recovered.append((owner, key, sign))
         left = (self.count != 0) | (self.keys != 0) | (self.checks != 0)
-        return recovered, np.bincount(owner_of[left], minlength=len(self.cells)) == 0
+        owner, key, sign = map(np.concatenate, zip(*recovered))
+        return owner, key, sign, np.bincount(owner_of[left], minlength=len(self.cells)) == 0
 
 
 def _flat(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -104,31 +105,49 @@ def fingerprints(sets: list[np.ndarray]) -> list[str]:
     return [base64.b64encode(b"".join(x.tobytes() for x in row)).decode() for row in rows]
 
 
-def likeness(ours: list[np.ndarray], theirs: list[np.ndarray]) -> np.ndarray:
-    """Shared paragraphs over all paragraphs of each pair, from what their tables differ in; 1 for two blank texts."""
-    total = np.array([len(a) + len(b) for a, b in zip(ours, theirs)], np.int64)
-    differ, open_, cells = np.zeros(len(ours), np.int64), np.arange(len(ours)), CELLS
+def differences(ours: list[np.ndarray], theirs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The digests in which each pair of texts differs: pair, digest, and 1 if only ours has it or -1 if only theirs."""
+    found, open_, cells = [], np.arange(len(ours)), CELLS
     while len(open_):
         tables = Sketches(np.full(len(open_), cells))
         tables.add(*_flat([ours[i] for i in open_]))
         tables.add(*_flat([theirs[i] for i in open_]), -1)
-        found, done = tables.peel()
-        differ[open_[done]] = found[done]
+        owner, key, sign, done = tables.peel()
+        whole = done[owner]
+        found.append((open_[owner[whole]], key[whole], sign[whole]))
         open_, cells = open_[~done], cells * 4
+    pair, key, sign = map(np.concatenate, zip(*found)) if found else (np.zeros(0, np.int64),) * 3
+    order = np.lexsort((key, pair))
+    return pair[order], key[order], sign[order]
+
+
+def likeness(ours: list[np.ndarray], theirs: list[np.ndarray], pair: np.ndarray) -> np.ndarray:
+    """Shared paragraphs over all paragraphs of each pair, given the pair of every difference; 1 for two blank texts."""
+    total = np.array([len(a) + len(b) for a, b in zip(ours, theirs)], np.int64)
+    differ = np.bincount(pair, minlength=len(ours))
     return np.where(total > 0, (total - differ) / np.maximum(total + differ, 1), 1.0)
 
 
+def _lists(pair: np.ndarray, key: np.ndarray, pairs: int) -> pa.Array:
+    """Digests as one list for each pair; a digest's 64 bits are read as a signed number."""
+    ends = np.searchsorted(pair, np.arange(pairs + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(key.astype(np.uint64).view(np.int64)))
+
+
 def sketch_versions(rows: DataFrame, text_col: str, version_cols: list[str]) -> DataFrame:
     """Sketch a text and other versions of it that stand in the same row.
 
-    Adds ``<column>_sketch`` for every text column and ``<version>_likeness`` (0 to 1) for
-    every version, and leaves the texts out. Equal texts have equal sketches and likeness
+    Adds ``<column>_sketch`` for every text column and, for every version,
+    ``<version>_likeness`` (0 to 1) and the digests of the paragraphs that only the text
+    (``<version>_removed``) or only the version (``<version>_added``) has, and leaves the
+    texts out. ``digests`` gives the digests of a text to look them up in. Equal texts have equal sketches and likeness
     1; NULL, empty and blank texts have no paragraphs. Rows stay as they are; existing
     columns of the added names are replaced.
     """
     texts = [text_col, *version_cols]
     added = [T.StructField(f"{c}_sketch", T.StringType()) for c in texts] + \
-            [T.StructField(f"{c}_likeness", T.DoubleType()) for c in version_cols]
+            [T.StructField(f"{c}_{name}", kind) for c in version_cols for name, kind in (
+                ("likeness", T.DoubleType()), ("removed", T.ArrayType(T.LongType())), ("added", T.ArrayType(T.LongType())))]
     gone = {c.lower() for c in [*texts, *[f.name for f in added]]}
     source = rows.select(*[F.col(c).alias(f"text_{i}") for i, c in enumerate(texts)],
                          *[F.col(f"`{c}`") for c in rows.columns if c.lower() not in gone])
@@ -139,7 +158,10 @@ def sketch_versions(rows: DataFrame, text_col: str, version_cols: list[str]) ->
             for part in slices(batch, 0, 1_000_000):
                 sets = [[digests(t) for t in part.column(i).cast(pa.binary()).to_pylist()] for i in range(len(texts))]
                 made = [pa.array(fingerprints(s), pa.string()) for s in sets]
-                made += [pa.array(likeness(sets[0], other)) for other in sets[1:]]
+                for other in sets[1:]:
+                    pair, key, sign = differences(sets[0], other)
+                    made.append(pa.array(likeness(sets[0], other, pair)))
+                    made += [_lists(pair[sign == side], key[sign == side], len(other)) for side in (1, -1)]
                 yield pa.RecordBatch.from_arrays([*part.columns[len(texts):], *made], names=schema.fieldNames())
 
     return source.mapInArrow(run, schema)

@@ -1,7 +1,8 @@
 """Point-in-time join of movements to activations on a stream, with an event-time watermark.
 
 Versions (activations) and facts (movement messages) of one train id meet in
-one keyed stateful processor. A fact is held in state until the watermark
+a keyed stateful processor, many trains to a key: a call to the state costs far
+more than the rows it moves. A fact is held in state until the watermark
 passes its arrival time; by then every activation that arrived at or before
 it has been seen (given the watermark delay), so the fact is matched to the
 latest such version and emitted.
@@ -9,7 +10,7 @@ latest such version and emitted.
 An activation may still come later than that. Versions carry no event time, so
 Spark never discards them, and released facts stay in state for a while: those
 that a late version changes are emitted again with a higher ``revision``.
-``latest_matches`` keeps the last revision of each fact. Each key keeps the
+``latest_matches`` keeps the last revision of each fact. Each train keeps the
 versions of that period and the newest older one.
 
 Facts behind the watermark are discarded by Spark before the processor sees
@@ -23,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -31,21 +33,54 @@ from signalbox.operators.messages import route_messages
 from signalbox.operators.temporal import temporal_left_join
 from signalbox.streaming.common import with_event_time
 
-VERSION_STATE = "t_us long, partition int, offset long, pos int, schedule_key string"
+# Trains are dealt into this many groups that share their state; a stream keeps the number it was started with.
+GROUPS = 256
+CORRECTED_FOR_SECONDS = 86_400
+
+_AT = ["t_us", "partition", "offset", "pos"]
 # ``revision`` is -1 for a fact that was not matched yet.
-FACT_STATE = "t_us long, partition int, offset long, pos int, revision int"
+_VERSION = {"train_id": "string", **dict.fromkeys(_AT, "int64"), "schedule_key": "string"}
+_FACT = {"train_id": "string", **dict.fromkeys(_AT, "int64"), "revision": "int64"}
 MATCH_SCHEMA = ("partition int, offset long, pos int, t_us long, train_id string, "
                 "activation_t_us long, schedule_key string, matched boolean, revision int")
-CORRECTED_FOR_SECONDS = 86_400
-
 _MATCH_COLUMNS = ["partition", "offset", "pos", "t_us", "train_id", "activation_t_us", "schedule_key", "matched",
                   "revision"]
 
 
+class _Rows:
+    """Rows in keyed state, stored as Arrow tables, so that one call reads or writes many of them."""
+
+    def __init__(self, handle: StatefulProcessorHandle, name: str, columns: dict[str, str]):
+        self.state, self.columns = handle.getListState(name, "rows binary"), columns
+        self.schema = pa.schema([(c, pa.type_for_alias(t)) for c, t in columns.items()])
+
+    def append(self, rows: pd.DataFrame) -> None:
+        if len(rows):
+            self.state.appendValue((self._packed(rows),))
+
+    def read(self, new: pd.DataFrame) -> pd.DataFrame:
+        """The stored rows followed by ``new`` ones."""
+        stored = [pa.ipc.open_stream(bytes(r[0])).read_pandas() for r in self.state.get()]
+        return pd.concat([*stored, new[list(self.columns)]], ignore_index=True).astype(self.columns)
+
+    def replace(self, rows: pd.DataFrame) -> None:
+        if len(rows):
+            self.state.put([(self._packed(rows),)])
+        else:
+            self.state.clear()
+
+    def _packed(self, rows: pd.DataFrame) -> bytes:
+        table = pa.Table.from_pandas(rows[list(self.columns)], schema=self.schema, preserve_index=False)
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, self.schema) as out:
+            out.write_table(table)
+        return sink.getvalue().to_pybytes()
+
+
 class AsOfProcessor(StatefulProcessor):
-    """Hold the facts of a key until the watermark passes them, then match each to its latest version.
+    """Hold the facts of a group of trains until the watermark passes them, then match each to its train's latest version.
 
-    A timer wakes a key when its next fact is due and, when none is left, at the end of the
+    A timer wakes a group when its next fact is due and, when none is left, at the end of the
     period in which its released facts may be corrected.
     """
 
@@ -54,67 +89,55 @@ class AsOfProcessor(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.versions = handle.getListState("versions", VERSION_STATE)
-        self.facts = handle.getListState("facts", FACT_STATE)
+        self.versions = _Rows(handle, "versions", _VERSION)
+        self.facts = _Rows(handle, "facts", _FACT)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(rows))
-        columns = ["t_us", "partition", "offset", "pos"]
-        versions = [(*map(int, r[:4]), r[4]) for r in
-                    new.loc[new["kind"] == "v", [*columns, "schedule_key"]].itertuples(index=False)]
-        facts = [(*map(int, r), -1) for r in new.loc[new["kind"] == "f", columns].itertuples(index=False)]
+        new = pd.concat(list(rows), ignore_index=True).assign(revision=-1)
+        versions, facts = new[new["kind"] == "v"], new[new["kind"] == "f"]
         watermark = timerValues.getCurrentWatermarkInMs() * 1000
-        if min(row[0] for row in [*versions, *facts]) <= watermark:
-            return self._release(key[0], versions, facts, watermark)
-        if versions:
-            self.versions.appendList(versions)
-        if facts:
-            self.facts.appendList(facts)
-            self._wake_at(min(f[0] for f in facts))
+        if new["t_us"].min() <= watermark:
+            return self._release(versions, facts, watermark)
+        self.versions.append(versions)
+        self.facts.append(facts)
+        if len(facts):
+            self._wake_at(facts["t_us"].min())
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        return self._release(key[0], [], [], timerValues.getCurrentWatermarkInMs() * 1000)
+        none = pd.DataFrame(columns=[*_VERSION, "revision"])
+        return self._release(none, none, timerValues.getCurrentWatermarkInMs() * 1000)
 
-    def _release(self, train_id: str, new_versions: list, new_facts: list, watermark: int) -> Iterator[pd.DataFrame]:
+    def _release(self, new_versions: pd.DataFrame, new_facts: pd.DataFrame, watermark: int) -> Iterator[pd.DataFrame]:
         """Emit the facts that the watermark has passed and those that new versions change."""
-        versions = sorted([*map(tuple, self.versions.get()), *new_versions], key=lambda v: v[:4])
-        facts = [*map(tuple, self.facts.get()), *new_facts]
-        late = {v[:4] for v in new_versions}
-        # The last version that is not after the fact.
-        current = np.searchsorted([v[0] for v in versions], [f[0] for f in facts], side="right") - 1
-        matches = [versions[at] if at >= 0 else None for at in current]
+        versions = self.versions.read(new_versions)
+        versions["late"] = np.arange(len(versions)) >= len(versions) - len(new_versions)
+        versions = versions.sort_values(_AT, kind="stable")
+        facts = self.facts.read(new_facts).sort_values("t_us", kind="stable")
+        # The last version of the train that is not after the fact.
+        found = pd.merge_asof(facts, versions[["train_id", "t_us", "schedule_key", "late"]].assign(
+            activation_t_us=versions["t_us"].astype("Int64")), on="t_us", by="train_id")
+        found["matched"] = found["activation_t_us"].notna()
         # Copies of a fact share their revision, so that all of them outlive earlier ones.
-        revisions = {}
-        for (*fact, revision), match in zip(facts, matches):
-            if revision >= 0:
-                revisions[tuple(fact)] = revision + (match is not None and match[:4] in late)
-        out, kept = [], []
-        for (*fact, before), match in zip(facts, matches):
-            revision = revisions.get(tuple(fact), 0) if fact[0] <= watermark else before
-            if revision != before:
-                out.append((*fact[1:], fact[0], train_id, match and match[0], match and match[4], match is not None, revision))
-            if revision < 0 or fact[0] > watermark - self.corrected_for_us:
-                kept.append((*fact, revision))
+        changed = (found["revision"] + found["late"].eq(True).astype("int64")).where(found["revision"] >= 0)
+        shared = changed.groupby([found[c] for c in ["train_id", *_AT]]).transform("max").fillna(0).astype("int64")
+        before, due = found["revision"], found["t_us"] <= watermark
+        found["revision"] = shared.where(due, before)
+        out = found.loc[found["revision"] != before, _MATCH_COLUMNS]
+
         since = watermark - self.corrected_for_us
-        older = sum(v[0] <= since for v in versions)
-        self._keep(self.versions, versions[max(older - 1, 0):])
-        self._keep(self.facts, kept)
-        if kept:
-            held = [f[0] for f in kept if f[4] < 0]
-            self._wake_at(min(held) if held else max(f[0] for f in kept) + self.corrected_for_us)
-        if out:
-            yield pd.DataFrame(out, columns=_MATCH_COLUMNS).astype({"activation_t_us": "Int64"})
-
-    @staticmethod
-    def _keep(state, rows: list) -> None:
-        if rows:
-            state.put(rows)
-        else:
-            state.clear()
+        kept = found[(found["revision"] < 0) | (found["t_us"] > since)]
+        older = versions["t_us"] <= since
+        self.versions.replace(pd.concat([versions[older].drop_duplicates("train_id", keep="last"), versions[~older]]))
+        self.facts.replace(kept)
+        if len(kept):
+            held = kept.loc[kept["revision"] < 0, "t_us"]
+            self._wake_at(held.min() if len(held) else kept["t_us"].max() + self.corrected_for_us)
+        if len(out):
+            yield out
 
     def _wake_at(self, t_us: int) -> None:
-        self.handle.registerTimer(-(-t_us // 1000))
+        self.handle.registerTimer(-(-int(t_us) // 1000))
 
     def close(self) -> None:
         pass
@@ -133,16 +156,17 @@ def tagged_versions_and_facts(history: DataFrame, messages: DataFrame) -> DataFr
 
 
 def stream_as_of_matches(tagged: DataFrame, delay: str,
-                         corrected_for_seconds: int = CORRECTED_FOR_SECONDS) -> DataFrame:
+                         corrected_for_seconds: int = CORRECTED_FOR_SECONDS, groups: int = GROUPS) -> DataFrame:
     """Match each fact to its key's latest version at or before it, once the watermark passes it.
 
     A version that comes after that emits the facts it changes again, as long as they are not older
     than ``corrected_for_seconds`` at the watermark; read the output through ``latest_matches``.
     Facts without a train id can never match and would all share one state, so they are left to
-    ``late_matches``.
+    ``late_matches``. Trains are dealt into ``groups`` that share their state; keep the number for
+    the life of a checkpoint.
     """
     matched = (with_event_time(tagged.where(F.col("train_id").isNotNull()), delay, "event_time")
-               .groupBy("train_id")
+               .withColumn("_group", F.pmod(F.xxhash64("train_id"), F.lit(groups))).groupBy("_group")
                .transformWithStateInPandas(AsOfProcessor(corrected_for_seconds), MATCH_SCHEMA, "Append", "EventTime"))
     return matched.select("partition", "offset", "pos", F.timestamp_micros("t_us").alias("rowtime"), "train_id",
                           F.timestamp_micros("activation_t_us").alias("activation_rowtime"), "schedule_key",

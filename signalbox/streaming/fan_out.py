@@ -18,12 +18,11 @@ def event_fan_out(history: Callable[[], DataFrame], by_stanox: DataFrame, reason
     """The per-batch step: parse once, join once, write three tables for ``batch_id``.
 
     ``history`` returns the activation history as it stands when the batch
-    runs. The parsed and enriched batch is persisted so the three writes
-    share one parse; each write replaces only the batch's own partition.
+    runs. The enriched batch is persisted so the three writes share one
+    parse; each write replaces only the batch's own partition.
     """
     def step(batch: DataFrame, batch_id: int) -> None:
-        messages = act.feed_messages(batch).persist()
-        enriched = events.enriched_events(messages, history(), by_stanox).persist()
+        enriched = events.enriched_events(act.feed_messages(batch), history(), by_stanox).persist()
         try:
             write_append(events.movement_rows(enriched), f"{out_dir}/train_movements", batch_id=batch_id)
             write_append(events.cancellation_rows(enriched, reasons), f"{out_dir}/train_cancellations",
@@ -32,7 +31,6 @@ def event_fan_out(history: Callable[[], DataFrame], by_stanox: DataFrame, reason
                          batch_id=batch_id)
         finally:
             enriched.unpersist()
-            messages.unpersist()
     return step
 
 

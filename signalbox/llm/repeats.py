@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from signalbox.llm.common import add_text_columns, free_name, raw_texts, slices, stored
+from signalbox.llm.common import free_name, raw_texts, slices, stored
 
 LENGTH = 200
 PIECE = 56
@@ -294,34 +294,44 @@ def drop_repeats(docs: DataFrame, text_col: str = "text") -> DataFrame:
     repeated ones and those of which nothing is left; NULL texts count as empty. ``kept`` is
     binary because a span may end inside a character. Columns of these names are replaced.
     """
-    address, spans, marked = (free_name(docs, n) for n in ("text_address", "repeat_spans", "may_repeat"))
+    address, spans, marked, body = (free_name(docs, n) for n in ("text_address", "repeat_spans", "may_repeat", "text_in"))
     found = stored(repeated_spans(docs, text_col), "repeat-spans").toDF(address, spans)
     marks = docs.sparkSession.sparkContext.broadcast(_bit_table(found.select(_top(F.col(address)).alias("id"))))
-
-    def look_up(texts: pa.Array) -> list[pa.Array]:
-        names = [_address(t or b"") for t in raw_texts(texts)]
-        top = np.array([int.from_bytes(n[:8], "big") for n in names], np.uint64)
-        return [pa.array(names, pa.binary()), pa.array(_marked(marks.value, top))]
-
-    keyed = add_text_columns(docs, text_col, [T.StructField(address, T.BinaryType()), T.StructField(marked, T.BooleanType())], look_up)
-    # Only texts that may have spans are shuffled; the rest is finished where it was read.
-    joined = keyed.where(marked).join(found, address, "left").select(*docs.columns, spans).union(
-        keyed.where(~F.col(marked)).select(*docs.columns, F.lit(None).cast(found.schema[spans].dataType)))
     others = [c for c in docs.columns if c.lower() not in ("kept", "n_bytes", "n_removed", "n_spans")]
-    source = joined.select(F.col(text_col).alias("body"), F.col(spans), *others)
-    schema = T.StructType([*source.schema.fields[2:], T.StructField("kept", T.BinaryType()),
+    # The text goes to and from Python once, in the first column, and gets its name and place back at the end.
+    texts = docs.select(F.col(text_col).alias(body), *[c for c in others if c.lower() != text_col.lower()])
+    addressed = T.StructType([*texts.schema.fields, T.StructField(address, T.BinaryType()), T.StructField(marked, T.BooleanType())])
+
+    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 0):
+                names = [_address(t or b"") for t in raw_texts(part.column(0))]
+                top = np.array([int.from_bytes(n[:8], "big") for n in names], np.uint64)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(names, pa.binary()), pa.array(_marked(marks.value, top))],
+                                                 names=addressed.fieldNames())
+
+    keyed = texts.mapInArrow(look_up, addressed)
+    # Only texts that may have spans are shuffled and cut; the rest is finished where it was read.
+    joined = keyed.where(marked).join(found, address, "left").select(*texts.columns, spans)
+    schema = T.StructType([*texts.schema.fields, T.StructField("kept", T.BinaryType()),
                            *[T.StructField(n, T.LongType()) for n in ("n_bytes", "n_removed", "n_spans")]])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 0):
                 rows = []
-                for text, found in zip(raw_texts(part.column(0)), part.column(1).to_pylist()):
+                for text, found in zip(raw_texts(part.column(0)), part.column(part.num_columns - 1).to_pylist()):
                     text, cut = text or b"", merged([(s["from"], s["to"]) for s in found or []])
                     ends = [0, *[b for _, b in cut]]
                     kept = b"".join(text[a:b] for a, b in zip(ends, [*[a for a, _ in cut], len(text)]))
                     rows.append((kept, len(text), len(text) - len(kept), len(cut)))
                 made = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.binary(), pa.int64(), pa.int64(), pa.int64()))]
-                yield pa.RecordBatch.from_arrays([*part.columns[2:], *made], names=schema.fieldNames())
-
-    return source.mapInArrow(run, schema)
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *made], names=schema.fieldNames())
+
+    whole = F.coalesce(F.col(body), F.lit("")).cast("binary")
+    none = F.lit(0).cast("long")
+    result = joined.mapInArrow(run, schema).union(keyed.where(~F.col(marked)).select(
+        *texts.columns, whole.alias("kept"), F.octet_length(whole).cast("long").alias("n_bytes"),
+        none.alias("n_removed"), none.alias("n_spans")))
+    return result.select(*[F.col(body).alias(c) if c.lower() == text_col.lower() else c for c in others],
+                         "kept", "n_bytes", "n_removed", "n_spans")

@@ -11,23 +11,25 @@ from signalbox.operators.keyed import latest_by_key
 from signalbox.plans import lookups
 from signalbox.schemas import SCHEDULE_COLUMNS, TIPLOC_COLUMNS
 from signalbox.sinks.tables import write_upsert
-from signalbox.sources.files import number_lines, read_timetable
+from signalbox.sources.files import read_timetable, task_row_index
 from signalbox.streaming.common import read_batches, with_trigger
 
-# Files have fewer lines than this, so line numbers of one file stay below those of the next.
+# Row indexes are smaller than this, so line numbers of one file stay below those of the next.
 _FILE_LINES = 1 << 40
 
 
 def in_file_order(lines: DataFrame) -> DataFrame:
-    """Lines numbered through all files of a batch: older files first, then by name.
+    """Lines numbered through all files of a batch, with gaps: older files first, then by name.
 
-    They count as lines of the full timetable, whatever the files are called.
+    They count as lines of the full timetable, whatever the files are called. One task reads a
+    compressed file; its lines are then dealt out, so that many tasks parse them.
     """
     files = lines.select("source_file", "landed_at").distinct()
     place = F.row_number().over(Window.orderBy("landed_at", "source_file")).cast("long")
-    return (number_lines(lines).join(files.select("source_file", place.alias("_place")), "source_file")
+    return (lines.withColumn("line_no", task_row_index())
+            .join(F.broadcast(files.select("source_file", place.alias("_place"))), "source_file")
             .withColumn("line_no", F.col("_place") * _FILE_LINES + F.col("line_no"))
-            .withColumn("source_file", F.lit(FULL_TIMETABLE_FILE)).drop("_place"))
+            .withColumn("source_file", F.lit(FULL_TIMETABLE_FILE)).drop("_place").repartition("line_no"))
 
 
 class TimetableFiles:

@@ -12,7 +12,7 @@ from signalbox.streaming.common import run_to_end
 from signalbox.streaming.deduplicate import start_deduplication
 from signalbox.streaming.overdue import OverdueTrains, start_overdue_trains
 from signalbox.streaming.refresh import TimetableRefresh, start_timetable_refresh
-from signalbox.streaming.timetable_files import TimetableFiles, start_timetable_files
+from signalbox.streaming.timetable_files import TimetableFiles, in_file_order, start_timetable_files
 
 
 def test_a_repeat_is_dropped_however_late(spark, scratch):
@@ -91,6 +91,20 @@ def test_later_timetable_files_replace_earlier_lines(spark, tmp_path, scratch, p
     assert [r.description for r in job.tiploc().collect()] == ["new"]
 
 
+def test_many_tasks_parse_the_lines_of_one_compressed_file(spark, tmp_path):
+    lines = [b"%d" % i for i in range(4000)]
+    (tmp_path / "full.json.gz").write_bytes(gzip.compress(b"\n".join(lines) + b"\n"))
+    read = spark.read.text(str(tmp_path)).selectExpr(
+        "_metadata.file_path source_file", "_metadata.file_modification_time landed_at", "cast(value as binary) val")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = in_file_order(read).selectExpr("val", "line_no", "spark_partition_id() part").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert [bytes(r.val) for r in sorted(rows, key=lambda r: r.line_no)] == lines
+    assert max(sum(r.part == part for r in rows) for part in range(4)) < 2000
+
+
 def test_a_late_report_withdraws_an_alert(spark, scratch):
     def report(train, minute, run, place="A"):
         return message("0003", train, actual_timestamp=millis(instant(5, 8, minute)), next_report_run_time=run, loc_stanox=place)

@@ -1,6 +1,7 @@
 """Activations and the three event tables as one restartable stream.
 
-Each micro-batch of the movement feed is parsed once and:
+Each micro-batch of the movement feed is parsed once, its messages are stored
+by type, and from there it:
 
 1. writes its activation versions (enriched as of their arrival) to the
    activation history, partition ``batch_id``;
@@ -32,9 +33,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from signalbox.inputs import stored_by_type
 from signalbox.plans import activations as act
 from signalbox.plans import events
-from signalbox.sinks.tables import write_append, write_upsert
+from signalbox.sinks.tables import evenly, write_append, write_upsert
 from signalbox.streaming.common import file_stream, read_batches, with_trigger
 
 EVENT_TABLES = ("train_movements", "train_cancellations", "train_reinstatements")
@@ -90,51 +92,47 @@ class LiveEnrichment:
     # step ------------------------------------------------------------------------
     def process(self, feed_batch: DataFrame, batch_id: int, final: bool = False) -> None:
         lk = self.read_lookups()
-        messages = act.feed_messages(feed_batch).persist()
-        try:
-            activations = act.activation_history(
-                act.activation_messages(messages, self.fix_typos), lk.schedule_versions,
-                lk.locations, lk.by_stanox, lk.toc_codes)
-            write_upsert(activations, self.path("train_activations"), batch_id=batch_id)
-
-            new_events = events.event_messages(messages)
-            last = self._last_progress(batch_id)
-            held = self._held(last, final)
-            pending = new_events if held is None else held.unionByName(new_events)
-            pending = pending.persist()
-
-            seen = None if last is None else last["max_rowtime"]
-            batch_max = new_events.agg(F.max("rowtime")).first()[0]
-            max_rowtime = max([t for t in (seen, batch_max) if t is not None], default=None)
-            if final or max_rowtime is None:
-                ready_cond = F.lit(True) if final else F.lit(False)
-            else:
-                ready_cond = F.col("rowtime") <= (F.lit(max_rowtime) - F.expr(f"INTERVAL {self.delay_seconds} SECONDS"))
-            ready = pending.where(ready_cond)
-            still_held = pending.where(~ready_cond)
-
-            stored = read_batches(self.spark, self.path("train_activations"), batch_id)
-            # Before the first activation lands the history is empty: this batch's (empty) versions.
-            history = activations if stored is None else stored.drop("batch_id")
-            # Only versions of trains that this batch releases go through the version window.
-            history = history.join(ready.select("train_id").distinct(), "train_id", "left_semi")
-            enriched = events.enriched_events(ready, history, lk.by_stanox).persist()
-            write_append(events.movement_rows(enriched), self.path("train_movements"), batch_id=batch_id)
-            write_append(events.cancellation_rows(enriched, lk.reasons), self.path("train_cancellations"),
-                         batch_id=batch_id)
-            write_append(events.reinstatement_rows(enriched), self.path("train_reinstatements"),
-                         batch_id=batch_id)
-            enriched.unpersist()
-            write_append(still_held, self.path("_pending"), batch_id=batch_id)
-
-            late = 0 if seen is None else new_events.where(F.col("rowtime") < F.lit(seen)).count()
-            progress = self.spark.createDataFrame(
-                [(max_rowtime, still_held.count(), late)],
-                "max_rowtime timestamp, held_back long, arrived_late long")
-            write_append(progress, self.path("_progress"), batch_id=batch_id)
-            pending.unpersist()
-        finally:
-            messages.unpersist()
+        # A batch may have landed in few files; its envelopes are spread so that all tasks parse.
+        messages = stored_by_type(self.spark, act.feed_messages(feed_batch.repartition("partition", "offset")),
+                                  self.path("_messages"))
+        activations = act.activation_history(
+            act.activation_messages(messages, self.fix_typos), lk.schedule_versions,
+            lk.locations, lk.by_stanox, lk.toc_codes)
+        write_upsert(activations, self.path("train_activations"), batch_id=batch_id)
+
+        new_events = events.event_messages(messages)
+        last = self._last_progress(batch_id)
+        held = self._held(last, final)
+        pending = new_events if held is None else held.unionByName(new_events)
+
+        seen = None if last is None else last["max_rowtime"]
+        batch_max, late = new_events.agg(F.max("rowtime"), F.count_if(F.col("rowtime") < F.lit(seen))).first()
+        max_rowtime = max([t for t in (seen, batch_max) if t is not None], default=None)
+        if final or max_rowtime is None:
+            ready_cond = F.lit(True) if final else F.lit(False)
+        else:
+            ready_cond = F.col("rowtime") <= (F.lit(max_rowtime) - F.expr(f"INTERVAL {self.delay_seconds} SECONDS"))
+        ready = pending.where(ready_cond)
+        still_held = pending.where(~ready_cond)
+        write_append(still_held, self.path("_pending"), batch_id=batch_id)
+
+        stored = read_batches(self.spark, self.path("train_activations"), batch_id)
+        # Before the first activation lands the history is empty: this batch's (empty) versions.
+        history = activations if stored is None else stored.drop("batch_id")
+        # Only versions of trains that this batch releases go through the version window.
+        history = history.join(ready.select("train_id").distinct(), "train_id", "left_semi")
+        # Each table reads and matches the messages of its own type only.
+        enriched = events.enriched_events(ready, history, lk.by_stanox)
+        write_append(evenly(events.movement_rows(enriched)), self.path("train_movements"), batch_id=batch_id)
+        write_append(events.cancellation_rows(enriched, lk.reasons), self.path("train_cancellations"),
+                     batch_id=batch_id)
+        write_append(events.reinstatement_rows(enriched), self.path("train_reinstatements"),
+                     batch_id=batch_id)
+
+        progress = self.spark.createDataFrame(
+            [(max_rowtime, still_held.count(), late)],
+            "max_rowtime timestamp, held_back long, arrived_late long")
+        write_append(progress, self.path("_progress"), batch_id=batch_id)
 
     def flush(self) -> None:
         """Release every fact still held, once the input is finished or before a pause.

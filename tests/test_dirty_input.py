@@ -48,6 +48,13 @@ def test_text_elements_are_not_messages(spark):
     assert [r.pos for r in unnest_messages(feed, SIGNAL_MESSAGE).collect()] == [2]
 
 
+def test_messages_are_found_however_the_array_is_spaced(spark):
+    # Made-up envelope: texts that look like messages, and messages with spaces and line ends around them.
+    text = r'[ "  {\"CA_MSG\":{}}", "{ \"CA_MSG\":{}}" , ' + '\n\t { "CA_MSG" : {} } ,\r\n{}, "\\t{}", null ]'
+    feed = spark.createDataFrame([(0, 1, None, text)], FEED)
+    assert [r.pos for r in unnest_messages(feed, SIGNAL_MESSAGE).collect()] == [3, 4]
+
+
 def test_a_repeated_key_does_not_turn_texts_into_messages(spark):
     feed = spark.createDataFrame([(0, 1, None, r'["{\"CA_MSG\":{}}", {"CA_MSG":{"a":1,"a":2}}]')], FEED)
     assert [r.pos for r in unnest_messages(feed, SIGNAL_MESSAGE).collect()] == [2]

@@ -4,8 +4,9 @@ import datetime as dt
 import gzip
 import os
 
+from pyspark.sql import functions as F
 
-from signalbox.sinks.tables import apply_retention, read_current, write_append, write_upsert
+from signalbox.sinks.tables import apply_retention, evenly, read_current, write_append, write_table, write_upsert
 from signalbox.sources import files, logs
 
 
@@ -109,3 +110,18 @@ def test_places_that_share_a_code_and_places_in_the_sea(spark):
     assert lists == [("00123", ["B", "A"], 2)]  # the last line of A counts, and comes after B
     land = spark.createDataFrame([(515, -2), (515, 0)], "lat_cell int, lon_cell int")
     assert [(r.tiploc, r.name) for r in offshore_locations(located, land).collect()] == [("D", "*")]
+
+
+def test_a_table_written_by_value_is_replaced_whole(spark, scratch):
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "kind string, n int")
+    write_table(rows, f"{scratch}/t", ["kind"])
+    write_table(rows.where("kind = 'b'"), f"{scratch}/t", ["kind"])
+    assert [r.n for r in spark.read.parquet(f"{scratch}/t").collect()] == [2]
+
+
+def test_rows_of_one_task_are_spread_before_a_wide_write(spark, scratch):
+    rows = spark.range(0, 600_000, 1, 1).select("id", F.xxhash64("id").alias("n"))
+    write_table(evenly(rows), f"{scratch}/t")
+    written = spark.read.parquet(f"{scratch}/t")
+    assert len(written.inputFiles()) > 1
+    assert written.exceptAll(rows).isEmpty() and written.count() == 600_000

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from signalbox.inputs import stored_by_type
 from signalbox.sinks.tables import apply_retention, evenly, read_current, write_append, write_table, write_upsert
 from signalbox.sources import files, logs
 
@@ -125,3 +126,11 @@ def test_rows_of_one_task_are_spread_before_a_wide_write(spark, scratch):
     written = spark.read.parquet(f"{scratch}/t")
     assert len(written.inputFiles()) > 1
     assert written.exceptAll(rows).isEmpty() and written.count() == 600_000
+
+
+def test_messages_of_one_part_are_read_from_its_own_files(spark, scratch):
+    # Made-up messages: only their type matters.
+    rows = spark.sql("select id, int(id % 2) part, named_struct('header', named_struct('msg_type', '0003')) msg from range(6)")
+    stored = stored_by_type(spark, rows, f"{scratch}/m", ["part"]).where("part = 1").select("id", F.input_file_name().alias("file"))
+    found = stored.collect()
+    assert sorted(r.id for r in found) == [1, 3, 5] and all("/part=1/" in r.file for r in found)
